@@ -26,11 +26,17 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-
-VERTEX = "struct<x: double, y: double>"
-PARTS = f"array<array<array<{VERTEX}>>>"
-DECODED_GEOMETRY = (
-    f"struct<valid: boolean, geometry_type: string, has_z: boolean, parts: {PARTS}>")
+from pyspark.sql.types import (ArrayType, BinaryType, BooleanType, DoubleType, StringType,
+                               StructField, StructType)
+
+VERTEX = StructType([StructField("x", DoubleType()), StructField("y", DoubleType())])
+PARTS = ArrayType(ArrayType(ArrayType(VERTEX)))
+DECODED_GEOMETRY = StructType([
+    StructField("valid", BooleanType()),
+    StructField("geometry_type", StringType()),
+    StructField("has_z", BooleanType()),
+    StructField("parts", PARTS),
+])
 
 # WKB type codes and their names (OGC simple features).
 GEOMETRY_TYPES = {
@@ -120,7 +126,7 @@ def decode_one(buf: bytes | None):
     return GEOMETRY_TYPES[code], has_z, parts
 
 
-def decode_batch(values: pa.Array) -> pa.StructArray:
+def decode_batch(values: pa.Array) -> pa.Array:
     """Decode a batch of WKB values to the ``DECODED_GEOMETRY`` layout."""
     n = len(values)
     valid = np.zeros(n, dtype=bool)
@@ -199,7 +205,7 @@ def encode_batch(type_names: pa.Array, parts: pa.Array) -> pa.Array:
     return pa.array(out, pa.binary())
 
 
-_encode_udf = F.arrow_udf(encode_batch, "binary")
+_encode_udf = F.arrow_udf(encode_batch, BinaryType())
 
 
 def encode_wkb(type_col: Column | str, parts_col: Column | str) -> Column:
