@@ -145,25 +145,54 @@ def _wide_sums(readings: DataFrame, pairs: list[tuple[str, bool]]) -> DataFrame:
     )
 
 
+def _totals() -> list[Column]:
+    return [
+        *[F.col(k) for k in KEYS],
+        F.coalesce(F.col("_w"), F.lit(0.0)).alias("vehicles"),
+        _weighted_mean(F.col("_sw"), F.col("_w")).alias("speed"),
+        _weighted_mean(F.col("_rw"), F.col("_w")).alias("speedRelative"),
+    ]
+
+
+def _class_columns(pairs: list[tuple[str, bool]]) -> list[tuple[str, Column]]:
+    """(column name, value) for ``<class>`` and ``<class>_s`` of every class, in class order."""
+    cols = []
+    for i, (cls, timed) in enumerate(pairs):
+        flow_c, speed_c = _class_values(i, timed)
+        cols += [(cls, flow_c), (f"{cls}_s", speed_c)]
+    return cols
+
+
 def traffic_rollup_wide(readings: DataFrame, classes: list[str] | None = None) -> DataFrame:
     """The layer's wide shape: totals, then ``<class>`` and ``<class>_s`` per sorted class.
 
     Classes come from all rows, bad times included; a class seen only on rows
     without an interval gets all-null columns, and a group whose rows all lack
-    a class gets null in every class column.
+    a class gets null in every class column.  Class names are exact text, so
+    ``Bus`` and ``bus`` give separate columns; refer to them by position, as
+    Spark resolves column names without case.
     """
     pairs = _class_pairs(readings, classes)
     check_class_names([c for c, _ in pairs])
-    cols = [
-        *KEYS,
-        F.coalesce(F.col("_w"), F.lit(0.0)).alias("vehicles"),
-        _weighted_mean(F.col("_sw"), F.col("_w")).alias("speed"),
-        _weighted_mean(F.col("_rw"), F.col("_w")).alias("speedRelative"),
-    ]
-    for i, (cls, timed) in enumerate(pairs):
-        flow_c, speed_c = _class_values(i, timed)
-        cols += [flow_c.alias(cls), speed_c.alias(f"{cls}_s")]
-    return _wide_sums(readings, pairs).select(*cols)
+    cols = [value.alias(name) for name, value in _class_columns(pairs)]
+    return _wide_sums(readings, pairs).select(*_totals(), *cols)
+
+
+def traffic_rollup_class_map(readings: DataFrame, classes: list[str] | None = None) -> DataFrame:
+    """The rollup with the class columns as one ordered map ``class_values``.
+
+    Keys are ``<class>`` and ``<class>_s`` in sorted class order; a map keeps
+    exact-text names that differ only in case apart.
+    """
+    pairs = _class_pairs(readings, classes)
+    check_class_names([c for c, _ in pairs])
+    entries = _class_columns(pairs)
+    if entries:
+        class_map = F.map_from_arrays(F.array(*[F.lit(n) for n, _ in entries]),
+                                      F.array(*[v.cast("double") for _, v in entries]))
+    else:
+        class_map = F.create_map().cast("map<string,double>")
+    return _wide_sums(readings, pairs).select(*_totals(), class_map.alias("class_values"))
 
 
 def traffic_class_rollup(readings: DataFrame, classes: list[str] | None = None) -> DataFrame:
