@@ -6,8 +6,8 @@ Each micro-batch's updates are written to ``<table>/updates/batch_id=<n>``,
 overwriting that folder, so a micro-batch replayed after a failure rewrites
 exactly the same rows instead of adding them again; Spark's checkpoint
 records which batches are complete.  Readers take, per key, the row of the
-highest batch id: the table behaves as if each batch were merged into it.
-``compact`` folds the log into a snapshot so reads stay cheap.
+highest batch id: the table behaves as if each batch were merged into it
+(a merge-on-read table, which needs no transactional table format).
 """
 
 from __future__ import annotations
@@ -35,7 +35,7 @@ def read_latest(spark: SparkSession, table_dir: str, keys: list[str], schema: st
     path = f"{table_dir.rstrip('/')}/updates"
     try:
         log = spark.read.schema(f"{schema}, {BATCH_COLUMN} BIGINT").parquet(path)
-        log.schema  # resolve now: a stream that produced no batch has no log yet
+        _ = log.schema  # resolve now: a stream that produced no batch has no log yet
     except AnalysisException:
         return empty_table(spark, schema)
     values = [c for c in log.columns if c not in keys and c != BATCH_COLUMN]
