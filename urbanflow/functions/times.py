@@ -6,6 +6,11 @@ exactly ``yyyy-MM-dd`` optionally followed by ``T`` (or a space) and
 ``HH:mm:ss[.fraction]`` and an optional ``Z`` or ``+HH:MM``/``-HH:MM`` zone.
 The cast then rejects impossible dates and times (``02-30``, ``24:00``).
 Each row is parsed on its own, so mixed forms in one column all parse.
+
+Only the zone-free wall-clock part is ever cast; an offset is applied with
+interval arithmetic and instants are formed from microseconds.  Casting text
+that carries a zone makes Spark resolve a zone id for every row, which costs
+far more than the arithmetic.
 """
 
 from __future__ import annotations
@@ -28,11 +33,21 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+_WHITESPACE = " \t\n\r\f\u000b"
+
+
 def _normalise(c: Column | str, trim: bool) -> Column:
+    """Text with surrounding white space removed (when ``trim``) and spaces read as ``T``."""
     s = _col(c).cast("string")
     if trim:
-        s = F.regexp_replace(s, r"^\s+|\s+$", "")
-    return F.when(s != "", F.replace(s, F.lit(" "), F.lit("T")))
+        s = F.btrim(s, F.lit(_WHITESPACE))
+    return F.translate(s, " ", "T")
+
+
+def _zone_parts(s: Column) -> tuple[Column, Column]:
+    """(has ``±HH:MM`` suffix, has ``Z`` suffix) of text already known to be ISO-shaped."""
+    has_offset = (F.length(s) > 10) & F.substring(s, -6, 1).isin("+", "-")
+    return has_offset, s.endswith("Z")
 
 
 def parse_utc_instant(c: Column | str, trim: bool = True, allow_date: bool = True) -> Column:
@@ -42,15 +57,7 @@ def parse_utc_instant(c: Column | str, trim: bool = True, allow_date: bool = Tru
     date alone is midnight UTC.  The result does not depend on the session
     time zone.  Anything else is null.
     """
-    s = _normalise(c, trim)
-    has_zone = s.rlike(rf"{_ZONE}$")
-    text = (F.when(s.rlike(ISO_DATE), F.concat(s, F.lit("T00:00:00Z")))
-            .when(has_zone, s)
-            .otherwise(F.concat(s, F.lit("Z"))))
-    ok = s.rlike(ISO_DATETIME)
-    if allow_date:
-        ok = ok | s.rlike(ISO_DATE)
-    return F.when(ok, text.try_cast("timestamp"))
+    return to_instant(parse_local_time(c, trim=trim, allow_date=allow_date, allow_zone=True))
 
 
 def parse_local_time(c: Column | str, trim: bool = True, allow_date: bool = True,
@@ -63,23 +70,42 @@ def parse_local_time(c: Column | str, trim: bool = True, allow_date: bool = True
     ``allow_date`` is set.
     """
     s = _normalise(c, trim)
-    ok = s.rlike(ISO_DATETIME if allow_zone else ISO_NAIVE_DATETIME)
-    if allow_date:
-        ok = ok | s.rlike(ISO_DATE)
-    local = F.regexp_extract(s, rf"^({_DATE}(?:T{_CLOCK})?)", 1).try_cast("timestamp_ntz")
-    zone = F.regexp_extract(s, rf"({_ZONE})$", 1)
-    hours = F.substring(zone, 2, 2).try_cast("int")
-    minutes = F.substring(zone, 5, 2).try_cast("int")
-    sign = F.when(F.substring(zone, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
+    zone = _ZONE + "?" if allow_zone else ""
+    pattern = rf"^{_DATE}(?:T{_CLOCK}{zone})?$" if allow_date else rf"^{_DATE}T{_CLOCK}{zone}$"
+    has_offset, has_z = _zone_parts(s)
+    valid = s.rlike(pattern)
+    n = F.length(s)
+    # The validity test guards the first step only: a guard around the whole
+    # expression would stop Spark from sharing the repeated sub-expressions.
+    local_text = (F.when(valid & has_offset, s.substr(F.lit(1), n - 6))
+                  .when(valid & has_z, s.substr(F.lit(1), n - 1))
+                  .when(valid, s))
+    local = local_text.try_cast("timestamp_ntz")
+    # Only cast digits: a failed string-to-int cast costs an exception per row.
+    hours = F.when(has_offset, F.substring(s, -5, 2)).try_cast("int")
+    minutes = F.when(has_offset, F.substring(s, -2, 2)).try_cast("int")
+    sign = F.when(F.substring(s, -6, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
     offset = F.make_dt_interval(F.lit(0), hours * sign, minutes * sign, F.lit(0))
-    shifted = (F.when((zone == "") | (zone == "Z"), local)
-               .when((hours < 24) & (minutes < 60), local - offset))
-    return F.when(ok, shifted)
+    return (F.when(~has_offset, local)
+            .when((hours < 24) & (minutes < 60), local - offset))
+
+
+def _epoch() -> Column:
+    return F.lit("1970-01-01T00:00:00").cast("timestamp_ntz")
+
+
+def to_instant(c: Column | str) -> Column:
+    """A UTC wall-clock TIMESTAMP_NTZ as the instant it names (TIMESTAMP).
+
+    Pure microsecond arithmetic: no time-zone lookup per row and no
+    dependence on the session time zone.
+    """
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch(), _col(c)))
 
 
 def utc_wall_clock(c: Column | str) -> Column:
     """An instant (TIMESTAMP) as its UTC wall-clock TIMESTAMP_NTZ, whatever the session zone."""
-    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), _col(c).cast("timestamp_ntz"))
+    return F.timestamp_add("MICROSECOND", F.unix_micros(_col(c)), _epoch())
 
 
 def format_iso_seconds(c: Column | str, utc_instant: bool = False) -> Column:

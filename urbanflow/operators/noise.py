@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from urbanflow.functions.times import format_iso_seconds, parse_utc_instant
 from urbanflow.functions.wkb import decode_wkb
+from urbanflow.operators.parallel import keep_where
 
 NOISE_MEASURES = ["Lden", "LAeq"]
 LAYER_COLUMNS = ["PK", "begin", "end", "Lden", "LAeq", "HEIGHT", "POP", "has_geometry"]
@@ -67,7 +68,7 @@ def rejected_rows(df: DataFrame, key: str = "PK", begin: str = "begin", end: str
 def valid_readings(df: DataFrame, begin: str = "begin", end: str = "end") -> DataFrame:
     """Parsed readings that have both bounds (repeats kept)."""
     parsed = parse_times(df, begin, end)
-    return parsed.where(F.col(begin).isNotNull() & F.col(end).isNotNull())
+    return keep_where(parsed, lambda r: r[begin].isNotNull() & r[end].isNotNull())
 
 
 def dedupe_keep_last(df: DataFrame, keys: list[str], order_col: str = "seq") -> DataFrame:

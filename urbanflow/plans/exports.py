@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from urbanflow.operators import intervals, layer_props
+from urbanflow.operators.parallel import spread
 from urbanflow.sources.tables import read_table
 
 WINDOW_START = "2031-05-12T08:00:00"
@@ -13,7 +14,8 @@ WINDOW_END = "2031-05-12T09:00:00"
 
 
 def layer_features(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "layer_features")
+    """The exported features, spread over the cluster: their times and properties are parsed."""
+    return spread(read_table(spark, folder, "layer_features"))
 
 
 def resolve_feature_intervals(spark: SparkSession, folder: str) -> DataFrame:

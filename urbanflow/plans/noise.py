@@ -11,6 +11,7 @@ from urbanflow.functions.times import format_iso_seconds
 from urbanflow.functions.wkb import encode_wkb
 from urbanflow.operators import building_export, noise as noise_ops
 from urbanflow.operators.ordering import ranked
+from urbanflow.operators.parallel import spread
 from urbanflow.session import scratch_dir
 from urbanflow.sources import sinks
 from urbanflow.sources.tables import read_table
@@ -19,7 +20,8 @@ LAYER_COLUMNS = noise_ops.LAYER_COLUMNS
 
 
 def noise_readings(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "noise_readings")
+    """The noise readings, spread over the cluster: every row's text is parsed."""
+    return spread(read_table(spark, folder, "noise_readings"))
 
 
 def buildings(spark: SparkSession, folder: str) -> DataFrame:
@@ -138,7 +140,8 @@ def prepare_noise_layer(spark: SparkSession, folder: str, out_dir: str | None =
 
 
 def building_geojson(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "building_geojson")
+    """The building export lines, spread over the cluster: every line is parsed as JSON."""
+    return spread(read_table(spark, folder, "building_geojson"))
 
 
 def read_building_geojson(spark: SparkSession, folder: str) -> DataFrame:
