@@ -23,6 +23,7 @@ JOBS = {
     "preview_traffic_rows": traffic.preview_traffic_rows,
     "duplicate_traffic_report": traffic.duplicate_traffic_report,
     "write_interval_catalog": traffic.write_interval_catalog,
+    "read_interval_catalog": traffic.read_interval_catalog,
     "write_traffic_layer_parquet": traffic.write_traffic_layer_parquet,
     "export_traffic_csv": traffic.export_traffic_csv,
     "select_noise_measures": noise.select_noise_measures,

@@ -10,6 +10,7 @@ from urbanflow.functions.geojson import feature_json, geometry_json
 from urbanflow.functions.times import format_iso_seconds
 from urbanflow.functions.wkb import encode_wkb
 from urbanflow.operators import building_export, noise as noise_ops
+from urbanflow.operators import geometry as geometry_ops
 from urbanflow.operators.ordering import ranked
 from urbanflow.operators.parallel import spread
 from urbanflow.session import scratch_dir
@@ -172,3 +173,26 @@ def prepare_noise_layer_geojson(spark: SparkSession, folder: str, out_dir: str |
     layer = noise_layer_from_export(spark, folder, carry=["geometry", "geometry_json"])
     report = publish_noise_layer(layer, out)
     return spark.read.parquet(report["geoparquet"]).select(*LAYER_COLUMNS)
+
+
+def prepare_export_building_layer(spark: SparkSession, folder: str,
+                                  out_dir: str | None = None) -> DataFrame:
+    """Publish the GeoJSON building export as a WGS 84 building layer, quarantining bad lines.
+
+    Web-Mercator shapes are converted to longitude/latitude; every feature
+    with a geometry becomes one GeoJSON line with its key, height and
+    population.  Returns one summary row per published feature.
+    """
+    out = out_dir or scratch_dir(spark, "export_building_layer")
+    lines = building_geojson(spark, folder)
+    building_export.quarantined_lines(lines).write.mode("overwrite").parquet(
+        f"{out}/quarantine_lines")
+    features = building_export.read_features(lines)
+    published = geometry_ops.parts_layer(features, ["line_no"], ["PK", "HEIGHT", "POP"],
+                                         source_epsg=3857)
+    table = f"{out}/building_layer_table"
+    published.drop("parts").write.mode("overwrite").parquet(table)
+    written = spark.read.parquet(table)
+    sinks.write_lines(written, "feature", f"{out}/building_layer_geojson")
+    return written.select("line_no", "PK", "HEIGHT", "POP", "geometry_type", "n_vertices",
+                          "lon_min", "lat_min", "lon_max", "lat_max")

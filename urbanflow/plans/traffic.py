@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from urbanflow.operators import profile, traffic
-from urbanflow.sources import sinks
+from urbanflow.sources import readers, sinks
 from urbanflow.sources.tables import read_table, schema_of
-from urbanflow.functions.times import format_iso_seconds
+from urbanflow.functions.times import format_iso_seconds, parse_local_time
 from urbanflow.session import scratch_dir
 
 
@@ -146,3 +146,17 @@ def export_traffic_csv(spark: SparkSession, folder: str, out_dir: str | None = N
     sinks.export_csv(readings(spark, folder), path)
     back = sinks.read_csv_back(spark, path, schema_of("traffic_readings"))
     return back.agg(F.count(F.lit(1)).alias("rows"))
+
+
+def read_interval_catalog(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Publish the interval catalog document, then read it back as the player would.
+
+    Returns the document's slots in stored order with their parsed bounds, so
+    the published file itself is what is checked against the traffic data.
+    """
+    out = out_dir or scratch_dir(spark, "interval_catalog_document")
+    write_interval_catalog(spark, folder, out)
+    slots = readers.scan_interval_document(spark, f"{out}/intervals_json")
+    return slots.select("position", "begin_text", "end_text",
+                        parse_local_time("begin_text", allow_zone=False).alias("begin"),
+                        parse_local_time("end_text", allow_zone=False).alias("end"))
