@@ -231,3 +231,23 @@ def test_extrusion_heights(spark):
                                "PK long, HEIGHT double")
     got = {r["PK"]: r["e"] for r in df.select("PK", geometry.extrusion_height().alias("e")).collect()}
     assert got == {1: pytest.approx(6.0), 2: 2.0, 3: pytest.approx(3.0), 4: pytest.approx(3.0), 5: 2.0}
+
+
+def test_open_window_excludes_shared_edges(spark):
+    rows = spark.createDataFrame([(i, T[i], T[i + 1]) for i in range(4)],
+                                 "i int, begin timestamp_ntz, `end` timestamp_ntz")
+    closed = intervals.window_filter(rows, T[1].isoformat(), T[2].isoformat())
+    opened = intervals.window_filter(rows, T[1].isoformat(), T[2].isoformat(), closed=False)
+    assert sorted(r["i"] for r in closed.collect()) == [0, 1, 2]
+    assert sorted(r["i"] for r in opened.collect()) == [1]
+
+
+def test_scrub_non_finite_at_any_depth(spark):
+    from urbanflow.functions.numeric import scrub_non_finite
+    df = spark.createDataFrame(
+        [(1, float("nan"), [1.0, float("inf")], {"a": float("-inf"), "b": 2.0}, (3.0, float("nan")))],
+        "k int, x double, xs array<double>, m map<string,double>, s struct<p: double, q: double>")
+    row = scrub_non_finite(df).collect()[0]
+    assert row["x"] is None and row["xs"] == [1.0, None]
+    assert row["m"] == {"a": None, "b": 2.0} and tuple(row["s"]) == (3.0, None)
+    assert row["k"] == 1

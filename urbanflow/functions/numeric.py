@@ -28,3 +28,45 @@ def to_double(c: Column | str) -> Column:
     """Read text or numbers as a finite double; unparseable values become null."""
     c = F.col(c) if isinstance(c, str) else c
     return finite_or_null(c.try_cast("double"))
+
+
+def _scrub_value(c: Column, dtype) -> Column:
+    from pyspark.sql.types import ArrayType, DoubleType, FloatType, MapType, StructType
+
+    if isinstance(dtype, (DoubleType, FloatType)):
+        return finite_or_null(c)
+    if isinstance(dtype, StructType):
+        if not _has_floats(dtype):
+            return c
+        return F.when(c.isNotNull(), F.struct(*[
+            _scrub_value(c[f.name], f.dataType).alias(f.name) for f in dtype.fields]))
+    if isinstance(dtype, ArrayType) and _has_floats(dtype.elementType):
+        return F.transform(c, lambda x: _scrub_value(x, dtype.elementType))
+    if isinstance(dtype, MapType) and _has_floats(dtype.valueType):
+        return F.transform_values(c, lambda _, v: _scrub_value(v, dtype.valueType))
+    return c
+
+
+def _has_floats(dtype) -> bool:
+    from pyspark.sql.types import ArrayType, DoubleType, FloatType, MapType, StructType
+
+    if isinstance(dtype, (DoubleType, FloatType)):
+        return True
+    if isinstance(dtype, StructType):
+        return any(_has_floats(f.dataType) for f in dtype.fields)
+    if isinstance(dtype, ArrayType):
+        return _has_floats(dtype.elementType)
+    if isinstance(dtype, MapType):
+        return _has_floats(dtype.valueType)
+    return False
+
+
+def scrub_non_finite(df):
+    """Every NaN and infinity in ``df`` becomes null, at any depth (structs, arrays, map values).
+
+    Driven by the schema, so it is one projection of built-in expressions;
+    columns without floating-point values pass through untouched.
+    """
+    return df.select(*[
+        _scrub_value(F.col(f"`{f.name}`"), f.dataType).alias(f.name) if _has_floats(f.dataType)
+        else F.col(f"`{f.name}`") for f in df.schema.fields])

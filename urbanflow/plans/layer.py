@@ -127,6 +127,12 @@ def prepare_traffic_layer(spark: SparkSession, folder: str, out_dir: str | None
     return spark.read.parquet(report["layer_path"]).select(*LAYER_COLUMNS)
 
 
+def _scoped(all_rows: DataFrame, kept: DataFrame, scope: str) -> DataFrame:
+    if scope not in ("filtered", "global"):
+        raise ValueError(f"scope must be 'filtered' or 'global', not {scope!r}")
+    return kept if scope == "filtered" else all_rows
+
+
 def _range_row(rows: DataFrame, var: str) -> DataFrame:
     """One row with the min and max of ``var`` (nulls, NaN and infinities skipped)."""
     if var not in LAYER_VARIABLES:
@@ -136,27 +142,34 @@ def _range_row(rows: DataFrame, var: str) -> DataFrame:
 
 
 def traffic_window(layer_df: DataFrame, start: str | None, stop: str | None,
-                   var: str = "vehicles") -> DataFrame:
-    """Layer rows touching the window, each with the window's min and max of ``var``."""
+                   var: str = "vehicles", scope: str = "filtered") -> DataFrame:
+    """Layer rows touching the window, each with the min and max of ``var``.
+
+    ``scope="filtered"`` takes the range over the kept rows; ``"global"`` over
+    the whole layer, for a colour scale that stays fixed across frames.
+    """
     kept = intervals.window_filter(layer_df, start, stop)
-    rng = _range_row(kept, var)
+    rng = _range_row(_scoped(layer_df, kept, scope), var)
     # The range is a single row: broadcast it to every kept row.
     return (kept.withColumn("_one", F.lit(1))
             .join(F.broadcast(rng.withColumn("_one", F.lit(1))), "_one").drop("_one"))
 
 
 def traffic_window_api(spark: SparkSession, folder: str, start: str | None = "2031-05-12T08:00:00",
-                       stop: str | None = "2031-05-12T08:05:00", var: str = "vehicles") -> DataFrame:
+                       stop: str | None = "2031-05-12T08:05:00", var: str = "vehicles",
+                       scope: str = "filtered") -> DataFrame:
     """The map's traffic request: rows touching the window plus the variable's range."""
-    return traffic_window(layer(spark, folder), start, stop, var).select(
+    return traffic_window(layer(spark, folder), start, stop, var, scope).select(
         *LAYER_COLUMNS, "var_min", "var_max")
 
 
 def traffic_minmax_api(spark: SparkSession, folder: str, start: str | None = "2031-05-12T17:00:00",
-                       stop: str | None = "2031-05-12T18:00:00", var: str = "speed") -> DataFrame:
-    """Min and max of one variable within a window, for the colour bar."""
-    kept = intervals.window_filter(layer(spark, folder), start, stop)
-    return _range_row(kept, var).select(F.col("var_min").alias("min"), F.col("var_max").alias("max"))
+                       stop: str | None = "2031-05-12T18:00:00", var: str = "speed",
+                       scope: str = "filtered") -> DataFrame:
+    """Min and max of one variable within a window (or the whole layer), for the colour bar."""
+    rows = layer(spark, folder)
+    kept = intervals.window_filter(rows, start, stop)
+    return _range_row(_scoped(rows, kept, scope), var).select(F.col("var_min").alias("min"), F.col("var_max").alias("max"))
 
 
 def traffic_range_global(spark: SparkSession, folder: str) -> DataFrame:

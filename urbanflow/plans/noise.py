@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from urbanflow.functions.crs import reproject_parts
 from urbanflow.functions.geojson import feature_json, geometry_json
+from urbanflow.functions.numeric import finite_or_null
 from urbanflow.functions.times import format_iso_seconds
 from urbanflow.functions.wkb import encode_wkb
 from urbanflow.operators import building_export, noise as noise_ops
@@ -121,7 +122,7 @@ def publish_noise_layer(layer: DataFrame, out_dir: str) -> dict:
                                   ["Polygon", "MultiPolygon"])
     props = [F.col("PK"), format_iso_seconds("begin", utc_instant=True).alias("begin"),
              format_iso_seconds("end", utc_instant=True).alias("end"),
-             F.col("Lden"), F.col("LAeq"), F.col("HEIGHT"), F.col("POP")]
+             *[finite_or_null(F.col(c)).alias(c) for c in ("Lden", "LAeq", "HEIGHT", "POP")]]
     features = written.select(feature_json(F.col("geometry_json"), props).alias("feature"))
     sinks.write_lines(features, "feature", f"{out_dir}/noise_geojson")
     summary = noise_ops.noise_summary(written).collect()[0]
