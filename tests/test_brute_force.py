@@ -264,3 +264,18 @@ def test_wide_rollup_classes_add_up(spark, sf001):
         extra = 0.0 if extra is None or (isinstance(extra, float) and math.isnan(extra)) else extra
         assert total + extra == pytest.approx(r["vehicles"], rel=1e-9, abs=1e-9)
     assert class_cols
+
+
+def test_road_traffic_coverage_brute_force(spark, sf001):
+    got = {r["id"]: (r["in_traffic"], r["road_rows"], r["has_shape"], r["readings"])
+           for r in geometry.road_traffic_coverage(spark, sf001).collect()}
+    readings = table(sf001, "traffic_readings")["id"].value_counts().to_dict()
+    roads = table(sf001, "roads")
+    rows: dict[str, int] = {}
+    shaped: dict[str, bool] = {}
+    for rid, g in roads[["id", "geometry"]].itertuples(index=False):
+        rows[rid] = rows.get(rid, 0) + 1
+        shaped[rid] = shaped.get(rid, False) or decode_or_none(g) is not None
+    want = {i: (i in readings, rows.get(i, 0), shaped.get(i, False), readings.get(i, 0))
+            for i in set(readings) | set(rows)}
+    assert got == want
