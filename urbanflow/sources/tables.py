@@ -40,8 +40,3 @@ def schema_of(name: str) -> StructType:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one input table with its declared schema."""
     return spark.read.schema(schema_of(name)).parquet(table_path(folder, name))
-
-
-def read_any_parquet(spark: SparkSession, path: str) -> DataFrame:
-    """Read a Parquet table whose schema is not declared (profiling, ad-hoc files)."""
-    return spark.read.parquet(path)
