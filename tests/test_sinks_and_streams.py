@@ -130,3 +130,22 @@ def test_noise_upsert_keeps_greatest_seq_in_any_order(spark, workdir):
                               noise.building_attributes(buildings))
     assert_same_rows(rows_of_spark(result), rows_of_spark(batch.select(*noise.LAYER_COLUMNS)))
     assert jobs.read_quarantine(spark, table).count() == 1
+
+
+def test_replayed_batch_is_not_counted_twice(spark, workdir):
+    src, table, ckpt = f"{workdir}/in", f"{workdir}/table", f"{workdir}/ckpt"
+    for i, rows in enumerate(BATCHES):
+        write_batch(spark, src, i, rows)
+    jobs.traffic_layer_incremental(spark, f"{src}/*", table, ckpt, max_files_per_trigger=1)
+    commits = sorted(glob.glob(f"{ckpt}/traffic_layer/commits/[0-9]*"), key=lambda p: int(os.path.basename(p)))
+    assert len(commits) == 3
+    # As after a crash between writing a batch's upserts and committing it:
+    # the batch is planned again from the offset log and its upserts rewritten.
+    os.remove(commits[-1])
+    crc = os.path.join(os.path.dirname(commits[-1]), f".{os.path.basename(commits[-1])}.crc")
+    if os.path.exists(crc):
+        os.remove(crc)
+    result = jobs.traffic_layer_incremental(spark, f"{src}/*", table, ckpt, max_files_per_trigger=1)
+    everything = spark.createDataFrame([r for b in BATCHES for r in b], TABLE_SCHEMAS["traffic_readings"])
+    assert_same_rows(rows_of_spark(result.select(*traffic.ROLLUP_COLUMNS)),
+                     rows_of_spark(traffic.traffic_rollup(everything)))
