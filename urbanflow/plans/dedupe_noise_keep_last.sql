@@ -1,6 +1,6 @@
 WITH parsed AS (
-  SELECT PK, CASE WHEN regexp_full_match(replace(regexp_replace("begin", '^\s+|\s+$', '', 'g'), ' ', 'T'), '\d{4}-\d{2}-\d{2}(T([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d+)?(Z|[+-]\d{2}:\d{2})?)?') THEN TRY_CAST(replace(regexp_replace("begin", '^\s+|\s+$', '', 'g'), ' ', 'T') AS TIMESTAMPTZ) END AS b,
-         CASE WHEN regexp_full_match(replace(regexp_replace("end", '^\s+|\s+$', '', 'g'), ' ', 'T'), '\d{4}-\d{2}-\d{2}(T([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d+)?(Z|[+-]\d{2}:\d{2})?)?') THEN TRY_CAST(replace(regexp_replace("end", '^\s+|\s+$', '', 'g'), ' ', 'T') AS TIMESTAMPTZ) END AS e,
+  SELECT PK, CASE WHEN regexp_full_match(replace(regexp_replace("begin", '^\s+|\s+$', '', 'g'), ' ', 'T'), '\d{4}-\d{2}-\d{2}(T([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d+)?(Z|[+-]\d{2}:\d{2})?)?') THEN TRY_CAST(CASE WHEN length(replace(regexp_replace("begin", '^\s+|\s+$', '', 'g'), ' ', 'T')) = 10 THEN replace(regexp_replace("begin", '^\s+|\s+$', '', 'g'), ' ', 'T') || 'T00:00:00Z' WHEN regexp_matches(replace(regexp_replace("begin", '^\s+|\s+$', '', 'g'), ' ', 'T'), '(Z|[+-]\d{2}:\d{2})$') THEN replace(regexp_replace("begin", '^\s+|\s+$', '', 'g'), ' ', 'T') ELSE replace(regexp_replace("begin", '^\s+|\s+$', '', 'g'), ' ', 'T') || 'Z' END AS TIMESTAMPTZ) END AS b,
+         CASE WHEN regexp_full_match(replace(regexp_replace("end", '^\s+|\s+$', '', 'g'), ' ', 'T'), '\d{4}-\d{2}-\d{2}(T([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d+)?(Z|[+-]\d{2}:\d{2})?)?') THEN TRY_CAST(CASE WHEN length(replace(regexp_replace("end", '^\s+|\s+$', '', 'g'), ' ', 'T')) = 10 THEN replace(regexp_replace("end", '^\s+|\s+$', '', 'g'), ' ', 'T') || 'T00:00:00Z' WHEN regexp_matches(replace(regexp_replace("end", '^\s+|\s+$', '', 'g'), ' ', 'T'), '(Z|[+-]\d{2}:\d{2})$') THEN replace(regexp_replace("end", '^\s+|\s+$', '', 'g'), ' ', 'T') ELSE replace(regexp_replace("end", '^\s+|\s+$', '', 'g'), ' ', 'T') || 'Z' END AS TIMESTAMPTZ) END AS e,
          Lden, LAeq, seq
   FROM noise_readings
 ), ranked AS (
