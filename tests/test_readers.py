@@ -66,3 +66,26 @@ def test_interval_document(spark, workdir):
     got = [tuple(r) for r in readers.scan_interval_document(spark, path).orderBy("position").collect()]
     assert got == [(0, "2031-05-12T00:00:00", "2031-05-12T00:05:00"), (1, "2031-05-12T00:05:00", None)]
     assert readers.scan_interval_document(spark, os.path.join(workdir, "none.json")).count() == 0
+
+
+def test_noise_layer_from_delivered_files(spark, sf0001, workdir):
+    noise_jobs.prepare_noise_layer(spark, sf0001, f"{workdir}/table_based")
+    want = spark.read.parquet(f"{workdir}/table_based/noise_geoparquet").select(*noise_jobs.LAYER_COLUMNS)
+    (spark.read.parquet(f"{sf0001}/noise_readings.parquet").coalesce(2).write
+     .option("header", "true").option("ignoreLeadingWhiteSpace", "false")
+     .option("ignoreTrailingWhiteSpace", "false").csv(f"{workdir}/readings.csv"))
+    spark.read.parquet(f"{sf0001}/buildings.parquet").write.parquet(f"{workdir}/buildings.parquet")
+    report = noise_jobs.noise_layer_from_files(
+        spark, f"{workdir}/readings.csv", f"{workdir}/buildings.parquet", ["Lden", "LAeq"],
+        f"{workdir}/file_based", default_epsg=3003)
+    got = spark.read.parquet(report["geoparquet"]).select(*noise_jobs.LAYER_COLUMNS)
+    from tests.frames import assert_same_rows, rows_of_spark
+    assert_same_rows(rows_of_spark(got), rows_of_spark(want))
+    assert report["distinct_keys"] == want.select("PK").distinct().where("PK IS NOT NULL").count()
+
+
+def test_command_line_profile(capsys, spark, sf0001):
+    from urbanflow.__main__ import main
+    assert main(["profile", "--tables", sf0001]) == 0
+    out = json.loads(capsys.readouterr().out)
+    assert {t["table"] for t in out["tables"]} >= {"traffic_readings", "absent_table"}

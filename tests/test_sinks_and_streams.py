@@ -30,6 +30,15 @@ def test_csv_export_has_bom_and_all_rows(spark, sf0001, workdir):
     assert head.startswith(b"\xef\xbb\xbfid,begin,end,vclass")
 
 
+def test_csv_round_trip_keeps_text_exactly(spark, workdir):
+    from urbanflow.sources import sinks
+    rows = [("a,b", " padded ", "", None, 1.5), ('q"uote', "Ünïcode", "x", "y", float("nan"))]
+    df = spark.createDataFrame(rows, "a string, b string, c string, d string, v double")
+    sinks.export_csv(df, f"{workdir}/csv")
+    back = sinks.read_csv_back(spark, f"{workdir}/csv", "a string, b string, c string, d string, v double")
+    assert_same_rows(rows_of_spark(back), rows_of_spark(df))
+
+
 def test_interval_catalog_document(spark, sf0001, workdir):
     rows = traffic_jobs.write_interval_catalog(spark, sf0001, workdir).orderBy("position").collect()
     files = glob.glob(f"{workdir}/intervals_json/part-*")

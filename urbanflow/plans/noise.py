@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from urbanflow.functions.crs import reproject_parts
 from urbanflow.functions.geojson import feature_json, geometry_json
-from urbanflow.functions.numeric import finite_or_null
+from urbanflow.functions.numeric import finite_or_null, to_double
 from urbanflow.functions.times import format_iso_seconds
 from urbanflow.functions.wkb import encode_wkb
 from urbanflow.operators import building_export, noise as noise_ops
@@ -15,7 +15,7 @@ from urbanflow.operators import geometry as geometry_ops
 from urbanflow.operators.ordering import ranked
 from urbanflow.operators.parallel import spread
 from urbanflow.session import scratch_dir
-from urbanflow.sources import sinks
+from urbanflow.sources import readers, sinks
 from urbanflow.sources.tables import read_table
 
 LAYER_COLUMNS = noise_ops.LAYER_COLUMNS
@@ -106,14 +106,16 @@ def _with_published_shape(attrs: DataFrame, source_epsg: int) -> DataFrame:
     })
 
 
-def publish_noise_layer(layer: DataFrame, out_dir: str) -> dict:
+def publish_noise_layer(layer: DataFrame, out_dir: str, measures: list[str] | None = None) -> dict:
     """Write the sorted layer as GeoParquet (EPSG:4326) and line-delimited GeoJSON; report it.
 
     ``layer`` must carry ``geometry`` (WKB) and ``geometry_json``.  The layer
     is written once and both the GeoJSON and the report read the written table.
     """
+    measures = list(noise_ops.NOISE_MEASURES if measures is None else measures)
+    columns = ["PK", "begin", "end", *measures, "HEIGHT", "POP", "has_geometry"]
     ordered = layer.orderBy(F.col("PK").asc_nulls_last(), "begin", "end")
-    table = ordered.select(*LAYER_COLUMNS, "geometry", "geometry_json")
+    table = ordered.select(*[F.col(f"`{c}`") for c in columns], "geometry", "geometry_json")
     staging = f"{out_dir}/_layer"
     table.write.mode("overwrite").parquet(staging)
     written = layer.sparkSession.read.parquet(staging)
@@ -122,7 +124,7 @@ def publish_noise_layer(layer: DataFrame, out_dir: str) -> dict:
                                   ["Polygon", "MultiPolygon"])
     props = [F.col("PK"), format_iso_seconds("begin", utc_instant=True).alias("begin"),
              format_iso_seconds("end", utc_instant=True).alias("end"),
-             *[finite_or_null(F.col(c)).alias(c) for c in ("Lden", "LAeq", "HEIGHT", "POP")]]
+             *[finite_or_null(F.col(f"`{c}`")).alias(c) for c in (*measures, "HEIGHT", "POP")]]
     features = written.select(feature_json(F.col("geometry_json"), props).alias("feature"))
     sinks.write_lines(features, "feature", f"{out_dir}/noise_geojson")
     summary = noise_ops.noise_summary(written).collect()[0]
@@ -197,3 +199,39 @@ def prepare_export_building_layer(spark: SparkSession, folder: str,
     sinks.write_lines(written, "feature", f"{out}/building_layer_geojson")
     return written.select("line_no", "PK", "HEIGHT", "POP", "geometry_type", "n_vertices",
                           "lon_min", "lat_min", "lon_max", "lat_max")
+
+
+def noise_layer_from_files(spark: SparkSession, noise_path: str, buildings_path: str,
+                           measures: list[str], out_dir: str, key: str = "PK",
+                           begin: str = "begin", end: str = "end",
+                           default_epsg: int = 3857) -> dict:
+    """Build and publish a noise layer from delivered files rather than a table folder.
+
+    Readings may be Parquet or headed CSV (chosen by extension); measures
+    delivered as text are read as numbers.  Buildings may be GeoParquet (CRS
+    from its footer, ``default_epsg`` if none) or a GeoJSON FeatureCollection.
+    Re-deliveries keep the reading with the greatest ``seq`` when that column
+    exists, else the one delivered last (by file and position).
+    """
+    readings = spread(readers.scan_measurements(spark, noise_path))
+    order_col = "seq" if "seq" in readings.columns else readers.ORDER_COLUMN
+    if order_col == "seq" and dict(readings.dtypes)["seq"] == "string":
+        readings = readings.withColumn("seq", F.col("seq").try_cast("long"))
+    readings = readings.withColumns({m: to_double(F.col(f"`{m}`")) for m in measures
+                                     if m in readings.columns})
+    if key in readings.columns:
+        readings = readings.withColumn(key, F.col(f"`{key}`").cast("string"))
+    shapes = readers.scan_spatial(spark, buildings_path, key=key, default_epsg=default_epsg)
+    attrs = (shapes.select(F.col(f"`{key}`").cast("string").alias("_key"),
+                           F.struct(noise_ops.nan_to_null("HEIGHT").alias("HEIGHT"),
+                                    noise_ops.nan_to_null("POP").alias("POP"),
+                                    F.col("parts").isNotNull().alias("has_geometry"),
+                                    "geometry_type", "parts").alias("_b"))
+             .where(F.col("_key").isNotNull()).groupBy("_key").agg(F.max("_b").alias("_b"))
+             .select("_key", "_b.*"))
+    attrs = _with_published_shape(attrs, 4326)
+    layer = noise_ops.noise_layer(readings, attrs, key=key, begin=begin, end=end,
+                                  measures=measures, order_col=order_col,
+                                  carry=["geometry", "geometry_json"])
+    renamed = layer.withColumnsRenamed({key: "PK", begin: "begin", end: "end"})
+    return publish_noise_layer(renamed, out_dir, measures)

@@ -14,12 +14,18 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", app_name: str = "urbanflow",
+def build_session(master: str | None = "local[*]", app_name: str = "urbanflow",
                   shuffle_partitions: int | None = None,
                   extra: dict[str, str] | None = None) -> SparkSession:
-    """Create (or reuse) a session with the settings the jobs are tuned for."""
+    """Create (or reuse) a session with the settings the jobs are tuned for.
+
+    With ``master=None`` the master comes from ``spark-submit`` or the cluster.
+    """
+    builder = SparkSession.builder.appName(app_name)
+    if master is not None:
+        builder = builder.master(master)
     builder = (
-        SparkSession.builder.master(master).appName(app_name)
+        builder
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
