@@ -158,3 +158,16 @@ def test_replayed_batch_is_not_counted_twice(spark, workdir):
     everything = spark.createDataFrame([r for b in BATCHES for r in b], TABLE_SCHEMAS["traffic_readings"])
     assert_same_rows(rows_of_spark(result.select(*traffic.ROLLUP_COLUMNS)),
                      rows_of_spark(traffic.traffic_rollup(everything)))
+
+
+def test_compaction_keeps_the_table(spark, workdir):
+    src, table, ckpt = f"{workdir}/in", f"{workdir}/table", f"{workdir}/ckpt"
+    write_batch(spark, src, 0, BATCHES[0])
+    write_batch(spark, src, 1, BATCHES[1])
+    jobs.traffic_layer_incremental(spark, f"{src}/*", table, ckpt, max_files_per_trigger=1)
+    assert jobs.compact_traffic_layer(spark, table) == 1
+    write_batch(spark, src, 2, BATCHES[2])
+    result = jobs.traffic_layer_incremental(spark, f"{src}/*", table, ckpt)
+    everything = spark.createDataFrame([r for b in BATCHES for r in b], TABLE_SCHEMAS["traffic_readings"])
+    assert_same_rows(rows_of_spark(result.select(*traffic.ROLLUP_COLUMNS)),
+                     rows_of_spark(traffic.traffic_rollup(everything)))

@@ -146,3 +146,16 @@ def read_noise_layer(spark: SparkSession, table_dir: str) -> DataFrame:
 def read_quarantine(spark: SparkSession, table_dir: str) -> DataFrame:
     return spark.read.parquet(f"{table_dir.rstrip('/')}/quarantine")
 
+
+
+def compact_traffic_layer(spark: SparkSession, table_dir: str) -> int | None:
+    """Snapshot the incremental traffic layer so later reads skip the batches it covers."""
+    return upsert_log.compact(spark, table_dir, traffic.KEYS, ROLLUP_SCHEMA)
+
+
+def compact_citywide_flow(spark: SparkSession, table_dir: str) -> int | None:
+    return upsert_log.compact(spark, table_dir, ["begin", "end", "id"], CITYWIDE_PARTIAL_SCHEMA)
+
+
+def compact_noise_layer(spark: SparkSession, table_dir: str) -> int | None:
+    return upsert_log.compact(spark, table_dir, ["PK", "begin", "end"], NOISE_LAYER_SCHEMA)
