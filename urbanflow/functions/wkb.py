@@ -21,9 +21,11 @@ early, bytes left over, or an unknown type give ``valid = false`` and nulls.
 from __future__ import annotations
 
 import struct
+import sys
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, BinaryType, BooleanType, DoubleType, StringType,
@@ -168,6 +170,10 @@ def decode_batch(values: pa.Array) -> pa.Array:
         names=["valid", "geometry_type", "has_z", "parts"])
 
 
+# Functions of this module run inside Spark tasks; ship them by value so the
+# tasks do not need the package installed on every executor.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _decode_udf = F.arrow_udf(decode_batch, DECODED_GEOMETRY)
 
 

@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import json
 import math
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
@@ -103,6 +105,10 @@ def scrub_props_text(text: str | None):
     return sorted(set(scrubbed)), json.dumps(clean, ensure_ascii=False, allow_nan=False)
 
 
+# Functions of this module run inside Spark tasks; ship them by value so the
+# tasks do not need the package installed on every executor.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _SCRUBBED = StructType([StructField("scrubbed", ArrayType(StringType())),
                         StructField("props_clean", StringType())])
 
