@@ -67,13 +67,11 @@ def inspect_times(df: DataFrame, n: int = 10, begin: str = "begin", end: str = "
     firsts = first_intervals(df, n, begin, end).agg(
         F.sort_array(F.collect_list(F.struct("rank", begin, end))).alias("_f"))
     firsts = firsts.select(F.transform("_f", lambda s: F.struct(
-        s[begin].alias("begin"), s[end].alias("end"))).alias("first_intervals"))
+        s[begin].alias("begin"), s[end].alias("end"))))
     time_like = F.array(*[F.lit(c) for c in time_like_columns(df.columns)]).cast("array<string>")
-    # Both sides are single-row aggregates; the join key only pairs them.
-    joined = (stats.withColumn("_one", F.lit(1))
-              .join(F.broadcast(firsts.withColumn("_one", F.lit(1))), "_one"))
-    return joined.select("rows", time_like.alias("time_like"), "min_begin", "max_end",
-                         "distinct_days", "first_intervals")
+    # The first intervals are a scalar subquery: one small array beside the stats.
+    return stats.select("rows", time_like.alias("time_like"), "min_begin", "max_end",
+                        "distinct_days", firsts.scalar().alias("first_intervals"))
 
 
 def duplicate_report(df: DataFrame, key: list[str]) -> DataFrame:

@@ -146,13 +146,13 @@ def traffic_window(layer_df: DataFrame, start: str | None, stop: str | None,
     """Layer rows touching the window, each with the min and max of ``var``.
 
     ``scope="filtered"`` takes the range over the kept rows; ``"global"`` over
-    the whole layer, for a colour scale that stays fixed across frames.
+    the whole layer, for a colour scale that stays fixed across frames.  The
+    range is a scalar subquery: computed once, then a constant on every row.
     """
     kept = intervals.window_filter(layer_df, start, stop)
     rng = _range_row(_scoped(layer_df, kept, scope), var)
-    # The range is a single row: broadcast it to every kept row.
-    return (kept.withColumn("_one", F.lit(1))
-            .join(F.broadcast(rng.withColumn("_one", F.lit(1))), "_one").drop("_one"))
+    scalar = rng.select(F.struct("var_min", "var_max")).scalar()
+    return kept.withColumn("_rng", scalar).select(*kept.columns, "_rng.var_min", "_rng.var_max")
 
 
 def traffic_window_api(spark: SparkSession, folder: str, start: str | None = "2031-05-12T08:00:00",
@@ -186,13 +186,12 @@ def traffic_range_global(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def color_scale_vehicles(spark: SparkSession, folder: str) -> DataFrame:
-    """Every rollup row coloured by vehicles on one global scale."""
+    """Every rollup row coloured by vehicles on one global scale (a scalar subquery)."""
     rollup = traffic.traffic_rollup(read_table(spark, folder, "traffic_readings"))
-    rng = rollup.agg(F.min("vehicles").alias("lo"), F.max("vehicles").alias("hi"))
-    joined = (rollup.withColumn("_one", F.lit(1))
-              .join(F.broadcast(rng.withColumn("_one", F.lit(1))), "_one"))
+    rng = rollup.select(F.struct(F.min("vehicles").alias("lo"), F.max("vehicles").alias("hi"))).scalar()
+    ranged = rollup.withColumn("_rng", rng).select("*", "_rng.lo", "_rng.hi")
     color = color_ramp(F.col("vehicles"), F.col("lo"), F.col("hi"))
-    return joined.select("id", "begin", "end", "vehicles", color["r"].alias("r"),
+    return ranged.select("id", "begin", "end", "vehicles", color["r"].alias("r"),
                          color["g"].alias("g"), color["b"].alias("b"), color["a"].alias("a"))
 
 
