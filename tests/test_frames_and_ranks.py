@@ -103,3 +103,24 @@ def test_timeline_index_neighbours(spark):
         (1, minutes(5), None, 0, 2, False),
         (2, None, minutes(15), 1, 2, True),
     ]
+
+
+def test_rollup_does_not_depend_on_partitioning(spark, sf001):
+    from tests.frames import assert_same_rows, rows_of_spark
+    from urbanflow.operators import traffic
+    from urbanflow.sources.tables import read_table
+    readings = read_table(spark, sf001, "traffic_readings")
+    base = rows_of_spark(traffic.traffic_rollup(readings))
+    for n in (1, 3, 17):
+        shuffled = readings.repartition(n, F.rand(seed=n))
+        assert_same_rows(rows_of_spark(traffic.traffic_rollup(shuffled)), base, rel=1e-9)
+
+
+def test_dedupe_is_idempotent(spark, sf001):
+    from tests.frames import assert_same_rows, rows_of_spark
+    from urbanflow.operators import noise
+    from urbanflow.sources.tables import read_table
+    once = noise.dedupe_keep_last(noise.valid_readings(read_table(spark, sf001, "noise_readings")),
+                                  ["PK", "begin", "end"], "seq")
+    twice = noise.dedupe_keep_last(once, ["PK", "begin", "end"], "seq")
+    assert_same_rows(rows_of_spark(twice), rows_of_spark(once))
