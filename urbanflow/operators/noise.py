@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from urbanflow.functions.times import format_iso_seconds, parse_utc_instant
 from urbanflow.functions.wkb import decode_wkb
+from urbanflow.operators.ordering import latest_by
 from urbanflow.operators.parallel import keep_where
 
 NOISE_MEASURES = ["Lden", "LAeq"]
@@ -73,11 +74,7 @@ def valid_readings(df: DataFrame, begin: str = "begin", end: str = "end") -> Dat
 
 def dedupe_keep_last(df: DataFrame, keys: list[str], order_col: str = "seq") -> DataFrame:
     """One row per key: the whole row with the greatest ``order_col`` (its nulls kept)."""
-    others = [c for c in df.columns if c not in keys]
-    latest = F.max_by(F.struct(*[F.col(f"`{c}`") for c in others]), F.col(order_col))
-    return (df.groupBy(*[F.col(f"`{k}`") for k in keys]).agg(latest.alias("_row"))
-            .select(*[F.col(f"`{k}`") for k in keys], "_row.*")
-            .select(*[F.col(f"`{c}`") for c in df.columns]))
+    return latest_by(df, keys, order_col)
 
 
 def building_attributes(buildings: DataFrame, key: str = "PK") -> DataFrame:

@@ -13,9 +13,11 @@ highest batch id: the table behaves as if each batch were merged into it
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
+
+from urbanflow.operators.ordering import latest_by
 
 BATCH_COLUMN = "batch_id"
 
@@ -68,10 +70,7 @@ def read_latest(spark: SparkSession, table_dir: str, keys: list[str], schema: st
     if not parts:
         return empty_table(spark, schema)
     log = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    values = [c for c in log.columns if c not in keys and c != BATCH_COLUMN]
-    latest = F.max_by(F.struct(*[F.col(f"`{c}`") for c in values]), F.col(BATCH_COLUMN))
-    return (log.groupBy(*[F.col(f"`{k}`") for k in keys]).agg(latest.alias("_v"))
-            .select(*[F.col(f"`{k}`") for k in keys], "_v.*"))
+    return latest_by(log, keys, BATCH_COLUMN).drop(BATCH_COLUMN)
 
 
 def compact(spark: SparkSession, table_dir: str, keys: list[str], schema: str) -> int | None:
