@@ -119,15 +119,16 @@ def noise_layer_upsert(spark: SparkSession, source: str, buildings: DataFrame, t
         checkpoint_dir, "noise_quarantine")
 
     valid = noise_ops.valid_readings(noise_ops.select_measures(stream, extra=["seq"]))
+    # Readings that tie on seq are identical, so each column can follow seq on
+    # its own; fixed-width state keeps the stateful aggregate hash-based.
     latest = valid.groupBy("PK", "begin", "end").agg(
-        F.max_by(F.struct("Lden", "LAeq", "seq"), F.col("seq")).alias("_r"))
+        *[F.max_by(c, F.col("seq")).alias(c) for c in ("Lden", "LAeq", "seq")])
     attrs = noise_ops.building_attributes(buildings)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select("PK", "begin", "end",
-                            noise_ops.nan_to_null(F.col("_r.Lden")).alias("Lden"),
-                            noise_ops.nan_to_null(F.col("_r.LAeq")).alias("LAeq"),
-                            F.col("_r.seq").alias("seq"))
+                            noise_ops.nan_to_null(F.col("Lden")).alias("Lden"),
+                            noise_ops.nan_to_null(F.col("LAeq")).alias("LAeq"), "seq")
         attached = noise_ops.attach_buildings(rows, attrs)
         upsert_log.write_updates(
             attached.select("PK", "begin", "end", "Lden", "LAeq", "HEIGHT", "POP",
