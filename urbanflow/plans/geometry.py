@@ -47,10 +47,10 @@ def publish_shape_layer(df: DataFrame, keys: list[str], props: list[str], out_di
     """
     layer = geo.shape_layer(df, keys, props, source_epsg=source_epsg)
     table_path = f"{out_dir}/{name}_table"
-    layer.drop("parts").write.mode("overwrite").parquet(table_path)
+    layer.drop("parts").write.mode("errorifexists").parquet(table_path)
     written = df.sparkSession.read.parquet(table_path)
     sinks.write_lines(written, "feature", f"{out_dir}/{name}_geojson")
-    geo.invalid_shapes(df, keys).write.mode("overwrite").parquet(f"{out_dir}/{name}_quarantine")
+    geo.invalid_shapes(df, keys).write.mode("errorifexists").parquet(f"{out_dir}/{name}_quarantine")
     return written.select(*dict.fromkeys([*keys, *props]), *LAYER_BOX)
 
 

@@ -117,7 +117,7 @@ def publish_noise_layer(layer: DataFrame, out_dir: str, measures: list[str] | No
     ordered = layer.orderBy(F.col("PK").asc_nulls_last(), "begin", "end")
     table = ordered.select(*[F.col(f"`{c}`") for c in columns], "geometry", "geometry_json")
     staging = f"{out_dir}/_layer"
-    table.write.mode("overwrite").parquet(staging)
+    table.write.mode("errorifexists").parquet(staging)
     written = layer.sparkSession.read.parquet(staging)
     geoparquet_path = f"{out_dir}/noise_geoparquet"
     rows = sinks.write_geoparquet(written.drop("geometry_json"), geoparquet_path, "geometry",
@@ -172,7 +172,7 @@ def prepare_noise_layer_geojson(spark: SparkSession, folder: str, out_dir: str |
     """The noise layer built with buildings from the GeoJSON export; quarantines bad lines."""
     out = out_dir or scratch_dir(spark, "noise_layer_export")
     bad = building_export.quarantined_lines(building_geojson(spark, folder))
-    bad.write.mode("overwrite").parquet(f"{out}/quarantine_lines")
+    bad.write.mode("errorifexists").parquet(f"{out}/quarantine_lines")
     layer = noise_layer_from_export(spark, folder, carry=["geometry", "geometry_json"])
     report = publish_noise_layer(layer, out)
     return spark.read.parquet(report["geoparquet"]).select(*LAYER_COLUMNS)
@@ -188,13 +188,13 @@ def prepare_export_building_layer(spark: SparkSession, folder: str,
     """
     out = out_dir or scratch_dir(spark, "export_building_layer")
     lines = building_geojson(spark, folder)
-    building_export.quarantined_lines(lines).write.mode("overwrite").parquet(
+    building_export.quarantined_lines(lines).write.mode("errorifexists").parquet(
         f"{out}/quarantine_lines")
     features = building_export.read_features(lines)
     published = geometry_ops.parts_layer(features, ["line_no"], ["PK", "HEIGHT", "POP"],
                                          source_epsg=3857)
     table = f"{out}/building_layer_table"
-    published.drop("parts").write.mode("overwrite").parquet(table)
+    published.drop("parts").write.mode("errorifexists").parquet(table)
     written = spark.read.parquet(table)
     sinks.write_lines(written, "feature", f"{out}/building_layer_geojson")
     return written.select("line_no", "PK", "HEIGHT", "POP", "geometry_type", "n_vertices",

@@ -122,7 +122,7 @@ def write_interval_catalog(spark: SparkSession, folder: str, out_dir: str | None
     out = out_dir or scratch_dir(spark, "interval_catalog")
     catalog = interval_catalog(readings(spark, folder))
     catalog_path = f"{out}/catalog_table"
-    catalog.write.mode("overwrite").parquet(catalog_path)
+    catalog.write.mode("errorifexists").parquet(catalog_path)
     written = spark.read.parquet(catalog_path)
     sinks.write_json_document(sinks.interval_catalog_document(written), f"{out}/intervals_json")
     return written
@@ -133,7 +133,7 @@ def write_traffic_layer_parquet(spark: SparkSession, folder: str, out_dir: str |
     out = out_dir or scratch_dir(spark, "traffic_layer_parquet")
     path = f"{out}/traffic_rollup"
     rollup = traffic.traffic_rollup(readings(spark, folder)).withColumn("day", F.to_date("begin"))
-    sinks.write_partitioned_parquet(rollup, path, ["day"])
+    sinks.write_partitioned_parquet(rollup, path, ["day"], replace=True)
     return (spark.read.schema(
         "id STRING, begin TIMESTAMP_NTZ, `end` TIMESTAMP_NTZ, vehicles DOUBLE, speed DOUBLE, "
         "speedRelative DOUBLE, day DATE").parquet(path))
