@@ -1,4 +1,4 @@
-"""Jobs without reference SQL, checked against straightforward Python over the same rows."""
+"""Jobs without expected-result SQL, checked against straightforward Python over the same rows."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Every job that has reference SQL returns the same rows as DuckDB on the sf0.01 tables."""
+"""Every job that has expected-result SQL returns the same rows as DuckDB on the sf0.01 tables."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import pytest
 
 from tests.frames import assert_same_rows, duckdb_views, rows_of_duckdb, rows_of_spark
 from urbanflow.plans import exports, geometry, incremental, layer, noise, traffic
-from urbanflow.plans.reference_sql import reference_sql
+from urbanflow.plans.expected_sql import expected_sql
 
 JOBS = {
     "traffic_rollup": traffic.traffic_rollup,
@@ -55,7 +55,7 @@ JOBS = {
     "features_in_window": exports.features_in_window,
 }
 
-SQL = reference_sql()
+SQL = expected_sql()
 ORDERED = {"busiest_road_intervals", "first_traffic_intervals", "preview_traffic_rows"}
 
 
@@ -64,7 +64,7 @@ def test_every_sql_file_has_a_job():
 
 
 @pytest.mark.parametrize("name", sorted(n for n in JOBS if n in SQL))
-def test_job_matches_reference_sql(spark, sf001, name):
+def test_job_matches_expected_sql(spark, sf001, name):
     con = duckdb_views(sf001)
     got = rows_of_spark(JOBS[name](spark, sf001))
     want = rows_of_duckdb(con, SQL[name])
@@ -73,7 +73,7 @@ def test_job_matches_reference_sql(spark, sf001, name):
 
 @pytest.mark.parametrize("name", ["traffic_rollup", "noise_summary", "timeline_frames",
                                   "resolve_feature_intervals", "unmatched_noise_keys"])
-def test_job_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
+def test_job_matches_expected_sql_on_odd_rows(spark, odd_dir, name):
     con = duckdb_views(odd_dir)
     got = rows_of_spark(JOBS[name](spark, odd_dir))
     want = rows_of_duckdb(con, SQL[name])

@@ -12,6 +12,6 @@ from pathlib import Path
 _HERE = Path(__file__).parent
 
 
-def reference_sql() -> dict[str, str]:
+def expected_sql() -> dict[str, str]:
     """Job name -> DuckDB SQL for every ``.sql`` file in this package."""
     return {p.stem: p.read_text() for p in sorted(_HERE.glob("*.sql"))}
