@@ -89,3 +89,11 @@ def test_command_line_profile(capsys, spark, sf0001):
     assert main(["profile", "--tables", sf0001]) == 0
     out = json.loads(capsys.readouterr().out)
     assert {t["table"] for t in out["tables"]} >= {"traffic_readings", "absent_table"}
+
+
+def test_building_export_quarantine(spark, sf001, workdir):
+    rows = noise_jobs.read_building_geojson(spark, sf001, workdir).count()
+    bad = spark.read.parquet(f"{workdir}/quarantine_lines")
+    assert bad.columns == ["line_no", "feature"]
+    total = spark.read.parquet(f"{sf001}/building_geojson.parquet").count()
+    assert rows + bad.count() == total and bad.count() > 0

@@ -148,9 +148,17 @@ def building_geojson(spark: SparkSession, folder: str) -> DataFrame:
     return spread(read_table(spark, folder, "building_geojson"))
 
 
-def read_building_geojson(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed rows of the line-delimited GeoJSON building export."""
-    features = building_export.read_features(building_geojson(spark, folder))
+def read_building_geojson(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Typed rows of the line-delimited GeoJSON building export.
+
+    Lines that are not JSON Feature objects are written, with their line
+    number and text, to ``<out_dir>/quarantine_lines``.
+    """
+    out = out_dir or scratch_dir(spark, "building_export")
+    lines = building_geojson(spark, folder)
+    building_export.quarantined_lines(lines).write.mode("errorifexists").parquet(
+        f"{out}/quarantine_lines")
+    features = building_export.read_features(lines)
     return features.select("line_no", "PK", "HEIGHT", "POP", "name", "geometry_type", "n_vertices")
 
 
