@@ -9,6 +9,8 @@ whole-table Spark jobs over that layer.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +27,7 @@ from urbanflow.session import scratch_dir
 from urbanflow.sources import sinks
 from urbanflow.sources.tables import read_table
 
+LOG = logging.getLogger("urbanflow")
 LAYER_COLUMNS = ["id", "begin", "end", "vehicles", "speed", "speedRelative", "geometry_type"]
 LAYER_VARIABLES = ["vehicles", "speed", "speedRelative"]
 
@@ -114,10 +117,12 @@ def publish_traffic_layer(spark: SparkSession, folder: str, out_dir: str) -> dic
         F.min("begin").alias("min_begin"), F.max("end").alias("max_end")).collect()[0]
     shaped = written.agg(F.count(F.lit(1)).alias("rows"),
                          F.count("geometry_type").alias("with_shape")).collect()[0]
-    return {"raw_rows": raw["rows"], "distinct_intervals": raw["distinct_intervals"],
+    report = {"raw_rows": raw["rows"], "distinct_intervals": raw["distinct_intervals"],
             "min_begin": raw["min_begin"], "max_end": raw["max_end"],
             "layer_rows": shaped["rows"], "rows_with_shape": shaped["with_shape"],
             "layer_path": layer_path}
+    LOG.info("traffic layer published: %s", report)
+    return report
 
 
 def prepare_traffic_layer(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from urbanflow.session import scratch_dir
 from urbanflow.sources import readers, sinks
 from urbanflow.sources.tables import read_table
 
+LOG = logging.getLogger("urbanflow")
 LAYER_COLUMNS = noise_ops.LAYER_COLUMNS
 
 
@@ -128,9 +131,11 @@ def publish_noise_layer(layer: DataFrame, out_dir: str, measures: list[str] | No
     features = written.select(feature_json(F.col("geometry_json"), props).alias("feature"))
     sinks.write_lines(features, "feature", f"{out_dir}/noise_geojson")
     summary = noise_ops.noise_summary(written).collect()[0]
-    return {"rows": rows, "distinct_keys": summary["distinct_keys"],
+    report = {"rows": rows, "distinct_keys": summary["distinct_keys"],
             "min_begin": summary["min_begin"], "max_end": summary["max_end"],
             "geoparquet": geoparquet_path, "geojson": f"{out_dir}/noise_geojson"}
+    LOG.info("noise layer published: %s", report)
+    return report
 
 
 def prepare_noise_layer(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
