@@ -279,3 +279,22 @@ def test_road_traffic_coverage_brute_force(spark, sf001):
     want = {i: (i in readings, rows.get(i, 0), shaped.get(i, False), readings.get(i, 0))
             for i in set(readings) | set(rows)}
     assert got == want
+
+
+def test_traffic_features_carry_the_class_columns(spark, sf001):
+    wide = traffic.traffic_rollup_wide(spark, sf001)
+    names = wide.columns[6:]
+    by_key = {(r[0], r[1], r[2]): r for r in wide.collect()}
+    feats = layer.traffic_features_json(spark, sf001).collect()
+    checked = 0
+    for f in feats[:2000]:
+        props = json.loads(f["feature"])["properties"]
+        row = by_key[(f["id"], f["begin"], f["end"])]
+        assert list(props)[:6] == ["id", "begin", "end", "vehicles", "speed", "speedRelative"]
+        assert list(props)[6:] == names
+        for i, n in enumerate(names):
+            want = row[6 + i]
+            assert (props[n] is None and want is None) or props[n] == pytest.approx(want, rel=1e-12)
+        assert props["begin"] == f["begin"].strftime("%Y-%m-%dT%H:%M:%S")
+        checked += 1
+    assert checked > 0 and "Bus" in names and "bus" in names
