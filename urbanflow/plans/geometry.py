@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,8 +51,13 @@ def publish_shape_layer(df: DataFrame, keys: list[str], props: list[str], out_di
     table_path = f"{out_dir}/{name}_table"
     layer.drop("parts").write.mode("errorifexists").parquet(table_path)
     written = df.sparkSession.read.parquet(table_path)
-    sinks.write_lines(written, "feature", f"{out_dir}/{name}_geojson")
-    geo.invalid_shapes(df, keys).write.mode("errorifexists").parquet(f"{out_dir}/{name}_quarantine")
+    quarantine = geo.invalid_shapes(df, keys).write.mode("errorifexists")
+    # GeoJSON text and quarantine are independent: run them as concurrent jobs.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        jobs = [pool.submit(sinks.write_lines, written, "feature", f"{out_dir}/{name}_geojson"),
+                pool.submit(quarantine.parquet, f"{out_dir}/{name}_quarantine")]
+        for job in jobs:
+            job.result()
     return written.select(*dict.fromkeys([*keys, *props]), *LAYER_BOX)
 
 

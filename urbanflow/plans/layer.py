@@ -10,6 +10,7 @@ whole-table Spark jobs over that layer.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -98,29 +99,45 @@ def publish_traffic_layer(spark: SparkSession, folder: str, out_dir: str) -> dic
     the interval catalog; return the preparation report.
 
     The layer is computed once and written as Parquet; the GeoJSON text and
-    the report read that table instead of recomputing the rollup.
+    the report read that table instead of recomputing the rollup.  The road
+    layer, building layer, catalog and raw-input report do not depend on the
+    traffic layer, so they are submitted as concurrent Spark jobs and share
+    the cluster with it.
     """
     readings = read_table(spark, folder, "traffic_readings")
     roads = read_table(spark, folder, "roads")
     layer_path = f"{out_dir}/traffic_layer"
-    feats = traffic_features(readings, roads)
-    out = feats.select(*LAYER_COLUMNS, "feature", F.to_date("begin").alias("day"))
-    sinks.write_partitioned_parquet(out, layer_path, ["day"])
-    written = spark.read.parquet(layer_path)
-    sinks.write_lines(written, "feature", f"{out_dir}/traffic_geojson")
-    geometry_jobs.prepare_road_layer(spark, folder, f"{out_dir}/roads")
-    geometry_jobs.prepare_building_layer(spark, folder, f"{out_dir}/buildings")
-    traffic_jobs.write_interval_catalog(spark, folder, f"{out_dir}/intervals")
-    raw = readings.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct(F.struct("begin", "end")).alias("distinct_intervals"),
-        F.min("begin").alias("min_begin"), F.max("end").alias("max_end")).collect()[0]
-    shaped = written.agg(F.count(F.lit(1)).alias("rows"),
-                         F.count("geometry_type").alias("with_shape")).collect()[0]
+
+    def traffic_part():
+        feats = traffic_features(readings, roads)
+        out = feats.select(*LAYER_COLUMNS, "feature", F.to_date("begin").alias("day"))
+        sinks.write_partitioned_parquet(out, layer_path, ["day"])
+        written = spark.read.parquet(layer_path)
+        sinks.write_lines(written, "feature", f"{out_dir}/traffic_geojson")
+        return written.agg(F.count(F.lit(1)).alias("rows"),
+                           F.count("geometry_type").alias("with_shape")).collect()[0]
+
+    def raw_report():
+        return readings.agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count_distinct(F.struct("begin", "end")).alias("distinct_intervals"),
+            F.min("begin").alias("min_begin"), F.max("end").alias("max_end")).collect()[0]
+
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        shaped = pool.submit(traffic_part)
+        raw = pool.submit(raw_report)
+        side = [pool.submit(geometry_jobs.prepare_road_layer, spark, folder, f"{out_dir}/roads"),
+                pool.submit(geometry_jobs.prepare_building_layer, spark, folder,
+                            f"{out_dir}/buildings"),
+                pool.submit(traffic_jobs.write_interval_catalog, spark, folder,
+                            f"{out_dir}/intervals")]
+        for job in side:
+            job.result()
+        shaped, raw = shaped.result(), raw.result()
     report = {"raw_rows": raw["rows"], "distinct_intervals": raw["distinct_intervals"],
-            "min_begin": raw["min_begin"], "max_end": raw["max_end"],
-            "layer_rows": shaped["rows"], "rows_with_shape": shaped["with_shape"],
-            "layer_path": layer_path}
+              "min_begin": raw["min_begin"], "max_end": raw["max_end"],
+              "layer_rows": shaped["rows"], "rows_with_shape": shaped["with_shape"],
+              "layer_path": layer_path}
     LOG.info("traffic layer published: %s", report)
     return report
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -123,17 +124,21 @@ def publish_noise_layer(layer: DataFrame, out_dir: str, measures: list[str] | No
     table.write.mode("errorifexists").parquet(staging)
     written = layer.sparkSession.read.parquet(staging)
     geoparquet_path = f"{out_dir}/noise_geoparquet"
-    rows = sinks.write_geoparquet(written.drop("geometry_json"), geoparquet_path, "geometry",
-                                  ["Polygon", "MultiPolygon"])
     props = [F.col("PK"), format_iso_seconds("begin", utc_instant=True).alias("begin"),
              format_iso_seconds("end", utc_instant=True).alias("end"),
              *[finite_or_null(F.col(f"`{c}`")).alias(c) for c in (*measures, "HEIGHT", "POP")]]
     features = written.select(feature_json(F.col("geometry_json"), props).alias("feature"))
-    sinks.write_lines(features, "feature", f"{out_dir}/noise_geojson")
-    summary = noise_ops.noise_summary(written).collect()[0]
+    # The three outputs read the staged table independently: run them as concurrent jobs.
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        rows = pool.submit(sinks.write_geoparquet, written.drop("geometry_json"), geoparquet_path,
+                           "geometry", ["Polygon", "MultiPolygon"])
+        lines = pool.submit(sinks.write_lines, features, "feature", f"{out_dir}/noise_geojson")
+        summary = pool.submit(lambda: noise_ops.noise_summary(written).collect()[0])
+        lines.result()
+        rows, summary = rows.result(), summary.result()
     report = {"rows": rows, "distinct_keys": summary["distinct_keys"],
-            "min_begin": summary["min_begin"], "max_end": summary["max_end"],
-            "geoparquet": geoparquet_path, "geojson": f"{out_dir}/noise_geojson"}
+              "min_begin": summary["min_begin"], "max_end": summary["max_end"],
+              "geoparquet": geoparquet_path, "geojson": f"{out_dir}/noise_geojson"}
     LOG.info("noise layer published: %s", report)
     return report
 
