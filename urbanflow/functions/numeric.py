@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, FloatType, MapType, StructType
 
 _INF = float("inf")
 
@@ -31,8 +32,6 @@ def to_double(c: Column | str) -> Column:
 
 
 def _scrub_value(c: Column, dtype) -> Column:
-    from pyspark.sql.types import ArrayType, DoubleType, FloatType, MapType, StructType
-
     if isinstance(dtype, (DoubleType, FloatType)):
         return finite_or_null(c)
     if isinstance(dtype, StructType):
@@ -48,8 +47,6 @@ def _scrub_value(c: Column, dtype) -> Column:
 
 
 def _has_floats(dtype) -> bool:
-    from pyspark.sql.types import ArrayType, DoubleType, FloatType, MapType, StructType
-
     if isinstance(dtype, (DoubleType, FloatType)):
         return True
     if isinstance(dtype, StructType):
@@ -61,7 +58,7 @@ def _has_floats(dtype) -> bool:
     return False
 
 
-def scrub_non_finite(df):
+def scrub_non_finite(df: DataFrame) -> DataFrame:
     """Every NaN and infinity in ``df`` becomes null, at any depth (structs, arrays, map values).
 
     Driven by the schema, so it is one projection of built-in expressions;

@@ -13,7 +13,7 @@ aggregate rather than a pivot, which would add a second shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from urbanflow.functions.numeric import finite_or_null
@@ -73,12 +73,8 @@ def vehicle_classes(readings: DataFrame) -> DataFrame:
     classes = readings.select("vclass").where(F.col("vclass").isNotNull()).distinct()
     # The class list is tiny (bounded by MAX_CLASSES), so one ordered partition is fine.
     return classes.select(
-        (F.row_number().over(_class_order()) - 1).cast("int").alias("position"), "vclass")
-
-
-def _class_order():
-    from pyspark.sql import Window
-    return Window.orderBy("vclass")
+        (F.row_number().over(Window.orderBy("vclass")) - 1).cast("int").alias("position"),
+        "vclass")
 
 
 def class_list(readings: DataFrame) -> list[tuple[str, bool]]:
@@ -224,7 +220,6 @@ def road_daily_flow(readings: DataFrame) -> DataFrame:
 
 def class_share_by_interval(readings: DataFrame) -> DataFrame:
     """Each class's flow and share of the city-wide flow of each interval (null class included)."""
-    from pyspark.sql import Window
     per_class = (valid_flow(readings).groupBy("begin", "end", "vclass")
                  .agg(F.coalesce(F.sum("w"), F.lit(0.0)).alias("vehicles")))
     # After the aggregate an interval holds one row per class, so this window is small.
@@ -242,7 +237,6 @@ def approx_distinct_roads_per_interval(readings: DataFrame, rsd: float = 0.01) -
 
 def busiest_road_intervals(rollup: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` road intervals with the most vehicles (a top-k, planned as TakeOrderedAndProject)."""
-    from pyspark.sql import Window
     order = [F.col("vehicles").desc(), F.col("id").asc(), F.col("begin").asc(), F.col("end").asc()]
     top = rollup.orderBy(*order).limit(k)
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
