@@ -97,3 +97,17 @@ def test_building_export_quarantine(spark, sf001, workdir):
     assert bad.columns == ["line_no", "feature"]
     total = spark.read.parquet(f"{sf001}/building_geojson.parquet").count()
     assert rows + bad.count() == total and bad.count() > 0
+
+
+def test_geoparquet_crs_from_footer_drives_reprojection(spark, sf0001, workdir):
+    from urbanflow.sources import sinks
+    blds = spark.read.parquet(f"{sf0001}/buildings.parquet")
+    path = f"{workdir}/national_grid_buildings"
+    assert sinks.write_geoparquet(blds, path, "geometry", ["Polygon", "MultiPolygon"], epsg=3003) == blds.count()
+    assert readers.geoparquet_crs(spark, path) == 3003
+    rows = readers.scan_spatial(spark, path).where("parts IS NOT NULL").limit(20).collect()
+    for r in rows:
+        lon, lat = r["parts"][0][0][0]["x"], r["parts"][0][0][0]["y"]
+        assert 9.5 < lon < 11.0 and 43.0 < lat < 44.5
+    with pytest.raises(FileExistsError):
+        sinks.write_geoparquet(blds, path, "geometry")
