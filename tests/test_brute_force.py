@@ -298,3 +298,16 @@ def test_traffic_features_carry_the_class_columns(spark, sf001):
         assert props["begin"] == f["begin"].strftime("%Y-%m-%dT%H:%M:%S")
         checked += 1
     assert checked > 0 and "Bus" in names and "bus" in names
+
+
+def test_preview_input_tables(spark, sf001):
+    rows = layer.preview_input_tables(spark, sf001).collect()
+    by_table: dict[str, list] = {}
+    for r in rows:
+        by_table.setdefault(r["table"], []).append(r)
+    assert set(by_table) == {"traffic_readings", "roads", "buildings", "noise_readings",
+                             "building_geojson", "layer_features", "timeline_catalogs"}
+    assert all(sorted(x["rank"] for x in v) == list(range(1, len(v) + 1)) for v in by_table.values())
+    traffic_first = json.loads(sorted(by_table["traffic_readings"], key=lambda r: r["rank"])[0]["row"])
+    want = traffic.preview_traffic_rows(spark, sf001).orderBy("rank").first()
+    assert traffic_first["id"] == want["id"] and traffic_first["vclass"] == want["vclass"]

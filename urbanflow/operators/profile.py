@@ -118,3 +118,27 @@ def profile_tables(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     for part in parts:
         result = result.unionByName(part)
     return result
+
+
+def preview_tables(spark: SparkSession, paths: dict[str, str], n: int = 5) -> DataFrame:
+    """The first ``n`` rows of each named table, under a full ascending order, as JSON text.
+
+    Each table's preview is a top-k, so no table is sorted in full; tables
+    that fail to read are skipped (``profile_tables`` reports why).
+    """
+    parts: list[DataFrame] = []
+    for name, path in paths.items():
+        try:
+            df = spark.read.parquet(path)
+            _ = df.schema
+        except Exception:
+            continue
+        ranked = preview_rows(df, n)
+        parts.append(ranked.select(
+            F.lit(name).alias("table"), "rank",
+            F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns]),
+                      {"ignoreNullFields": "false"}).alias("row")))
+    result = spark.createDataFrame([], "table STRING, rank INT, row STRING")
+    for part in parts:
+        result = result.unionByName(part)
+    return result

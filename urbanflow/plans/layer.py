@@ -277,3 +277,10 @@ def profile_input_tables(spark: SparkSession, folder: str) -> DataFrame:
     names = ["traffic_readings", "roads", "buildings", "noise_readings", "building_geojson",
              "layer_features", "timeline_catalogs", "absent_table"]
     return profile.profile_tables(spark, {n: f"{folder.rstrip('/')}/{n}.parquet" for n in names})
+
+
+def preview_input_tables(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
+    """A small repeatable sample (first rows under a full order) of every input table."""
+    names = ["traffic_readings", "roads", "buildings", "noise_readings", "building_geojson",
+             "layer_features", "timeline_catalogs"]
+    return profile.preview_tables(spark, {t: f"{folder.rstrip('/')}/{t}.parquet" for t in names}, n)
