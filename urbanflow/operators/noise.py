@@ -77,24 +77,24 @@ def dedupe_keep_last(df: DataFrame, keys: list[str], order_col: str = "seq") ->
     return latest_by(df, keys, order_col)
 
 
-def building_attributes(buildings: DataFrame, key: str = "PK") -> DataFrame:
+def building_attributes(buildings: DataFrame, key: str = "PK", with_shape: bool = False) -> DataFrame:
     """One row per building key text: HEIGHT, POP (NaN as null) and whether its shape decodes.
 
     Among copies of a key the one with the greatest HEIGHT, then POP, wins
-    (nulls lowest); the shape flag breaks remaining ties.  The chosen copy's
-    decoded shape (``geometry_type``, ``parts`` in the source CRS) is carried
-    for writers that publish shapes.
+    (nulls lowest); the shape flag breaks remaining ties.  With ``with_shape``
+    the chosen copy's decoded shape (``geometry_type``, ``parts`` in the
+    source CRS) is carried for writers that publish shapes; otherwise the
+    polygons are left out of the aggregate, which then moves and compares
+    only three small fields per building.
     """
     decoded = decode_wkb("geometry")
-    rows = buildings.select(
-        F.col(key).cast("string").alias("_key"),
-        F.struct(nan_to_null("HEIGHT").alias("HEIGHT"), nan_to_null("POP").alias("POP"),
-                 decoded["valid"].alias("has_geometry"),
-                 decoded["geometry_type"].alias("geometry_type"),
-                 decoded["parts"].alias("parts")).alias("_b"))
+    fields = [nan_to_null("HEIGHT").alias("HEIGHT"), nan_to_null("POP").alias("POP"),
+              decoded["valid"].alias("has_geometry")]
+    if with_shape:
+        fields += [decoded["geometry_type"].alias("geometry_type"), decoded["parts"].alias("parts")]
+    rows = buildings.select(F.col(key).cast("string").alias("_key"), F.struct(*fields).alias("_b"))
     return (rows.where(F.col("_key").isNotNull()).groupBy("_key").agg(F.max("_b").alias("_b"))
-            .select("_key", "_b.HEIGHT", "_b.POP", "_b.has_geometry", "_b.geometry_type",
-                    "_b.parts"))
+            .select("_key", "_b.*"))
 
 
 def attach_buildings(readings: DataFrame, attributes: DataFrame, key: str = "PK",

@@ -146,7 +146,8 @@ def publish_noise_layer(layer: DataFrame, out_dir: str, measures: list[str] | No
 def prepare_noise_layer(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Build and publish the noise layer from the footprint table; return the published rows."""
     out = out_dir or scratch_dir(spark, "noise_layer")
-    attrs = _with_published_shape(noise_ops.building_attributes(buildings(spark, folder)), 3003)
+    attrs = _with_published_shape(
+        noise_ops.building_attributes(buildings(spark, folder), with_shape=True), 3003)
     layer = noise_ops.noise_layer(noise_readings(spark, folder), attrs,
                                   carry=["geometry", "geometry_json"])
     report = publish_noise_layer(layer, out)
