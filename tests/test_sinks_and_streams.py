@@ -171,3 +171,15 @@ def test_compaction_keeps_the_table(spark, workdir):
     everything = spark.createDataFrame([r for b in BATCHES for r in b], TABLE_SCHEMAS["traffic_readings"])
     assert_same_rows(rows_of_spark(result.select(*traffic.ROLLUP_COLUMNS)),
                      rows_of_spark(traffic.traffic_rollup(everything)))
+
+
+def test_feature_collections_per_part(spark, sf0001, workdir):
+    from urbanflow.sources import readers, sinks
+    feats = layer_jobs.traffic_features_json(spark, sf0001).repartition(3)
+    sinks.write_feature_collections(feats, "feature", f"{workdir}/collections")
+    files = sorted(glob.glob(f"{workdir}/collections/part-*"))
+    docs = [json.load(open(f, encoding="utf-8")) for f in files if os.path.getsize(f)]
+    assert all(d["type"] == "FeatureCollection" for d in docs)
+    assert sum(len(d["features"]) for d in docs) == feats.count()
+    back = sum(readers.read_feature_collection(spark, f).count() for f in files if os.path.getsize(f))
+    assert back == feats.count()
