@@ -64,7 +64,7 @@ TEXTS = st.one_of(
 )
 
 
-@settings(max_examples=1, deadline=None, suppress_health_check=list(HealthCheck))
+@settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
 @given(st.lists(TEXTS, min_size=300, max_size=300))
 def test_iso_parser_matches_the_rule(spark, texts):
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, s string")

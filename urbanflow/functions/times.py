@@ -18,7 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DATE = r"\d{4}-\d{2}-\d{2}"
+# Year 0000 is refused: it has no place in the Gregorian calendar used downstream.
+_DATE = r"(?!0000)\d{4}-\d{2}-\d{2}"
 _CLOCK = r"\d{2}:\d{2}:\d{2}(?:\.\d+)?"
 _ZONE = r"(?:Z|[+-]\d{2}:\d{2})"
 
