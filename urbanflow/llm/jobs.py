@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from urbanflow.llm import decontaminate, pieces, quality, secrets, sharding, simhash
+from urbanflow.llm import decontaminate, language_model, pieces, quality, secrets, sharding, simhash
 from urbanflow.operators.parallel import spread
 from urbanflow.sources.tables import table_path
 
@@ -88,3 +88,10 @@ def document_pieces(spark: SparkSession, folder: str, model_path: str | None = N
     return found.select("doc_id", F.size("pieces").cast("long").alias("n_tokens"),
                         F.sha2(F.array_join(F.col("pieces").cast("array<string>"), " "), 256).alias("ids_sha256"),
                         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's log probability under a language model trained on four fifths of the documents."""
+    docs = spread(documents(spark, folder).select("doc_id", "text"))
+    training = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(5)) != 1
+    return language_model.score(docs, training)

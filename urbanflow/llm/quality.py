@@ -25,7 +25,7 @@ MIN_WORDS = 50
 #: with a larger share of its words in repeated three-word windows,
 MAX_REPEATED_SHARE = 0.5
 #: with more symbols than this for each word,
-MAX_SYMBOLS_PER_WORD = 0.5
+MAX_SYMBOLS_PER_WORD = 0.25
 #: or with a larger share of its lines repeating an earlier one.
 MAX_DUPLICATE_LINES = 0.5
 #: A host whose shrunk failure rate is higher loses all its documents.
