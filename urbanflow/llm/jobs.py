@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from urbanflow.llm import decontaminate, language_model, pieces, quality, secrets, sharding, simhash
+from urbanflow.llm import decontaminate, language_model, personal_data, pieces, quality, repeats, secrets, sharding, simhash
 from urbanflow.operators.parallel import spread
 from urbanflow.sources.tables import table_path
 
@@ -95,3 +95,20 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = spread(documents(spark, folder).select("doc_id", "text"))
     training = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(5)) != 1
     return language_model.score(docs, training)
+
+
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and places of the personal data in every document; places are in code points, ends exclusive."""
+    docs = spread(documents(spark, folder).select("doc_id", "text"))
+    candidates = personal_data.with_candidates(docs).select("doc_id", "spans").checkpoint()
+    spans, base = F.col("spans"), personal_data.KINDS
+    return personal_data.with_personal_data(candidates).select(
+        "doc_id", *span_counts(spans, base), F.sha2(span_list(spans, base), 256).alias("base_sha256"),
+        span_list(spans).alias("spans"))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document when strings of 400 bytes that occur again are taken out."""
+    docs = spread(documents(spark, folder).select("doc_id", "text"))
+    return repeats.without_repeats(docs, length=400).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
