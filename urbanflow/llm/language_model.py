@@ -142,121 +142,130 @@ class Network:
             at += w.size
 
     def run(self, before: np.ndarray, state: np.ndarray, fresh: np.ndarray) -> tuple[np.ndarray, list]:
-        """States after each step; ``before`` has the last words' places, ``fresh`` is 0 where a document starts."""
+        """States after each step, with a column for each lane.
+
+        ``before`` has the last words' places, ``fresh`` is 0 where a document starts.
+        """
         w, h, steps = self.weights, HIDDEN, []
-        given = w["inputs"][before]
-        out = np.empty((*before.shape, h), np.float32)
+        given = w["inputs"][before].transpose(0, 2, 1).copy()
+        given[:, :2 * h] *= 0.5  # the logistic function is a stretched hyperbolic tangent
+        turned = w["states"].T.copy()
+        turned[:2 * h] *= 0.5
+        out = np.empty((len(before), h, before.shape[1]), np.float32)
         for t in range(len(before)):
-            old = state * fresh[t][:, None]
-            inner = old @ w["states"]
-            gates = 1 / (1 + np.exp(-(given[t, :, :2 * h] + inner[:, :2 * h])))
-            keep, reset = gates[:, :h], gates[:, h:]
-            new = np.tanh(given[t, :, 2 * h:] + reset * inner[:, 2 * h:])
+            old = state * fresh[t]
+            inner = turned @ old
+            gates = np.tanh(given[t, :2 * h] + inner[:2 * h])
+            gates += 1
+            gates *= 0.5
+            keep, reset = gates[:h], gates[h:]
+            new = np.tanh(given[t, 2 * h:] + reset * inner[2 * h:])
             state = out[t] = new + keep * (old - new)
-            steps.append((old, inner[:, 2 * h:], gates, new))
+            steps.append((old, inner[2 * h:], gates, new))
         return out, steps
 
     def predict(self, states: np.ndarray, after: np.ndarray, grads: dict | None = None) -> tuple[np.ndarray, np.ndarray]:
         """Natural log probability of each next place, and with ``grads`` its gradient by the states."""
-        w, n = self.weights, np.arange(len(after))
-        logits = states @ w["classes"] + w["class_bias"]
-        logits -= logits.max(axis=1, keepdims=True)
-        weight = np.exp(logits)
-        sums = weight.sum(axis=1)
-        own = self.class_of[after]
-        logs = logits[n, own] - np.log(sums)
-        back = np.zeros_like(states)
+        w = self.weights
+
+        def softmax(logits: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            """Log probabilities of the right rows, and the errors of all; words stand in columns, which sums run down faster."""
+            logits -= logits.max(axis=0)
+            logs = logits[right, np.arange(len(right))]
+            np.exp(logits, out=logits)
+            sums = logits.sum(axis=0)
+            if grads is not None:
+                logits /= -sums
+                logits[right, np.arange(len(right))] += 1
+            return logs - np.log(sums), logits
+
+        own, back = self.class_of[after], np.zeros_like(states)
+        logs, error = softmax(w["classes"].T @ states.T + w["class_bias"][:, None], own)
         if grads is not None:
-            error = -weight / sums[:, None]
-            error[n, own] += 1
-            grads["classes"], grads["class_bias"] = states.T @ error, error.sum(axis=0)
+            grads["classes"], grads["class_bias"] = (error @ states).T, error.sum(axis=1)
             grads["words"], grads["word_bias"] = np.zeros_like(w["words"]), np.zeros_like(w["word_bias"])
-            back = error @ w["classes"].T
-        order = np.argsort(own, kind="stable")
+            back = (w["classes"] @ error).T.copy()
+        order = np.argsort(own.astype(np.int16), kind="stable")
         bounds = np.searchsorted(own[order], np.arange(len(self.first)))
         for c in range(1, len(self.first) - 1):  # class 0 has one place
             mine = order[bounds[c]:bounds[c + 1]]
             if len(mine):
                 a, b = self.first[c], self.first[c + 1]
-                inputs, places = states[mine], np.arange(len(mine))
-                logits = inputs @ w["words"][a:b].T + w["word_bias"][a:b]
-                logits -= logits.max(axis=1, keepdims=True)
-                weight = np.exp(logits)
-                sums = weight.sum(axis=1)
-                logs[mine] += logits[places, after[mine] - a] - np.log(sums)
+                inputs = states[mine]
+                inner, error = softmax(w["words"][a:b] @ inputs.T + w["word_bias"][a:b, None], after[mine] - a)
+                logs[mine] += inner
                 if grads is not None:
-                    error = -weight / sums[:, None]
-                    error[places, after[mine] - a] += 1
-                    grads["words"][a:b], grads["word_bias"][a:b] = error.T @ inputs, error.sum(axis=0)
-                    back[mine] += error @ w["words"][a:b]
+                    grads["words"][a:b], grads["word_bias"][a:b] = error @ inputs, error.sum(axis=1)
+                    back[mine] += error.T @ w["words"][a:b]
         return logs, back
 
     def backward(self, before: np.ndarray, fresh: np.ndarray, steps: list, back: np.ndarray, grads: dict) -> None:
         """Gradients of the recurrent weights, cut off at the start of the window."""
         h, u = HIDDEN, self.weights["states"]
-        by_input = np.empty((*before.shape, 3 * h), np.float32)
+        by_input = np.empty((len(before), 3 * h, before.shape[1]), np.float32)
         by_inner, carried = np.empty_like(by_input), np.zeros_like(back[0])
         for t in range(len(before) - 1, -1, -1):
             old, inner, gates, new = steps[t]
-            keep, reset = gates[:, :h], gates[:, h:]
+            keep, reset = gates[:h], gates[h:]
             error = back[t] + carried
             raw = error * (1 - keep) * (1 - new * new)
-            by_input[t, :, 2 * h:] = raw
-            by_input[t, :, :h] = error * (old - new) * keep * (1 - keep)
-            by_input[t, :, h:2 * h] = raw * inner * reset * (1 - reset)
-            by_inner[t] = by_input[t]
-            by_inner[t, :, 2 * h:] = raw * reset
-            carried = (error * keep + by_inner[t] @ u.T) * fresh[t][:, None]
-        olds = np.concatenate([s[0] for s in steps])
-        grads["states"] = olds.T @ by_inner.reshape(-1, 3 * h)
-        flat, rows = before.ravel(), by_input.reshape(-1, 3 * h)
+            by_input[t, 2 * h:] = raw
+            by_input[t, :h] = error * (old - new) * keep * (1 - keep)
+            by_input[t, h:2 * h] = raw * inner * reset * (1 - reset)
+            by_inner[t, :2 * h] = by_input[t, :2 * h]
+            by_inner[t, 2 * h:] = raw * reset
+            carried = (error * keep + u @ by_inner[t]) * fresh[t]
+        olds = np.stack([s[0] for s in steps])
+        grads["states"] = (olds @ by_inner.transpose(0, 2, 1)).sum(axis=0)
+        flat, rows = before.ravel(), by_input.transpose(0, 2, 1).reshape(-1, 3 * h)
         order = np.argsort(flat, kind="stable")
         starts = np.flatnonzero(np.diff(flat[order], prepend=-1))
         grads["inputs"] = np.zeros_like(self.weights["inputs"])
         grads["inputs"][flat[order][starts]] = np.add.reduceat(rows[order], starts)
 
 
-def in_lanes(docs: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Places side by side, -1 where a lane is over, and the document that each belongs to."""
-    longest, total = max(map(len, docs)), sum(map(len, docs))
-    lanes = max(1, min(LANES, total // longest, len(docs)))
-    filled, lane_of = [0] * lanes, []
-    heap = [(0, i) for i in range(lanes)]
+def in_lanes(docs: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Places side by side, the document that each belongs to, and the lanes' lengths, longest first."""
+    heap = [(0, i) for i in range(min(LANES, len(docs)))]
+    lanes: list[list[int]] = [[] for _ in heap]
     for d in sorted(range(len(docs)), key=lambda d: -len(docs[d])):
         size, i = heapq.heappop(heap)
-        lane_of.append((d, i, size))
-        filled[i] = size + len(docs[d])
-        heapq.heappush(heap, (filled[i], i))
-    places, owner = np.full((max(filled), lanes), -1, np.int32), np.zeros((max(filled), lanes), np.int32)
-    for d, i, at in lane_of:
-        places[at:at + len(docs[d]), i] = docs[d]
-        owner[at:at + len(docs[d]), i] = d
-    return places, owner
+        lanes[i].append(d)
+        heapq.heappush(heap, (size + len(docs[d]), i))
+    heap.sort(reverse=True)
+    sizes = np.array([size for size, _ in heap])
+    places, owner = (np.zeros((sizes[0], len(heap)), np.int32) for _ in range(2))
+    for column, (size, i) in enumerate(heap):
+        places[:size, column] = np.concatenate([docs[d] for d in lanes[i]])
+        owner[:size, column] = np.repeat(lanes[i], [len(docs[d]) for d in lanes[i]])
+    return places, owner, sizes
 
 
 def pass_over(network: Network, docs: list[np.ndarray], learn: Adam | None = None) -> np.ndarray:
     """Natural log probability of each document; with ``learn``, weights change after every window."""
-    places, owner = in_lanes(docs)
+    places, owner, sizes = in_lanes(docs)
     starts = np.ones(places.shape, bool)
     starts[1:] = owner[1:] != owner[:-1]
     before = np.zeros_like(places)
     before[1:] = places[:-1]
-    before[starts | (before < 0)] = 0
+    before[starts] = 0
     fresh = (~starts).astype(np.float32)
-    state, found = np.zeros((places.shape[1], HIDDEN), np.float32), np.zeros(len(docs))
+    state, found = np.zeros((HIDDEN, len(sizes)), np.float32), np.zeros(len(docs))
     for a in range(0, len(places), WINDOW):
-        part = slice(a, a + WINDOW)
-        live = np.flatnonzero((places[part] >= 0).ravel())
+        width = int((sizes > a).sum())  # lanes that are over drop out
+        part = slice(a, a + WINDOW), slice(width)
+        live = np.flatnonzero(np.arange(a, min(a + WINDOW, len(places)))[:, None] < sizes[:width])
         after = places[part].ravel()[live]
-        states, steps = network.run(before[part], state, fresh[part])
+        states, steps = network.run(before[part], state[:, :width], fresh[part])
         state = states[-1]
         grads: dict | None = {} if learn else None
-        logs, back = network.predict(states.reshape(-1, HIDDEN)[live], after, grads)
+        logs, back = network.predict(states.transpose(0, 2, 1).reshape(-1, HIDDEN)[live], after, grads)
         found += np.bincount(owner[part].ravel()[live], logs, len(docs))
         if learn:
-            whole = np.zeros((states.shape[0] * states.shape[1], HIDDEN), np.float32)
+            whole = np.zeros((before[part].size, HIDDEN), np.float32)
             whole[live] = back
-            network.backward(before[part], fresh[part], steps, whole.reshape(states.shape), grads)
+            whole = whole.reshape(-1, width, HIDDEN).transpose(0, 2, 1).copy()
+            network.backward(before[part], fresh[part], steps, whole, grads)
             learn.step(network.weights, grads, len(live))
     return found
 
