@@ -22,6 +22,7 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -52,24 +53,23 @@ def landmarks(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray]:
     if len(data) < length:
         return np.empty(0, np.int64), np.empty(0, np.int64)
     hashes = gram_hashes(np.frombuffer(data, np.uint8))
-    # The least of any window is the lesser of a block's end and the next block's start.
-    blocks = -(-len(hashes) // window)
-    padded = np.full(blocks * window, np.iinfo(np.uint64).max, np.uint64)
-    padded[:len(hashes)] = hashes
-    grid = padded.reshape(blocks, window)
-    onward = np.minimum.accumulate(grid, axis=1).ravel()
-    ends = np.minimum.accumulate(grid[:, ::-1], axis=1)[:, ::-1].ravel()
-    count = len(hashes) - window + 1
-    least = np.minimum(ends[:count], onward[window - 1:window - 1 + count])
-    # A run is a landmark where its hash is the least of a window that holds it.
-    changes = np.flatnonzero(np.concatenate(([True], least[1:] != least[:-1])))
-    found = []
-    for a, b in zip(changes.tolist(), [*changes[1:].tolist(), count]):
-        found.append(a + np.flatnonzero(hashes[a:b - 1 + window] == least[a]))
-    places = np.unique(np.concatenate(found))
+    least = _sliding(hashes, window, np.minimum)
+    # A run is a landmark if it is the least of some window: no window that holds it has a greater least.
+    least = np.concatenate((np.zeros(window - 1, np.uint64), least, np.zeros(window - 1, np.uint64)))
+    places = np.flatnonzero(_sliding(least, window, np.maximum) == hashes)
     return places, hashes[places].view(np.int64)
 
 
+def _sliding(values: np.ndarray, window: int, choose: np.ufunc) -> np.ndarray:
+    """The least or greatest value of every window: of a block's end and the next block's start."""
+    blocks, count = -(-len(values) // window), len(values) - window + 1
+    padded = np.concatenate((values, np.full(blocks * window - len(values), values[-1])))
+    grid = padded.reshape(blocks, window)
+    onward = choose.accumulate(grid, axis=1).ravel()
+    ends = choose.accumulate(grid[:, ::-1], axis=1)[:, ::-1].ravel()
+    return choose(ends[:count], onward[window - 1:window - 1 + count])
+
+
 def shared(a: bytes, b: bytes, known: int = 0) -> int:
     """How many first bytes two strings share, given that ``known`` of them are equal."""
     low, high = known, min(len(a), len(b))
@@ -131,28 +131,45 @@ def front_coded(suffixes: list[tuple[bytes, bytes, int]]) -> dict[str, bytes]:
     same = [0, *(shared(a[0], b[0]) for a, b in zip(suffixes, suffixes[1:]))]
     rests = [s[0][n:] for s, n in zip(suffixes, same)]
     return {"same": np.array(same, np.uint16).tobytes(), "sizes": np.array([len(r) for r in rests], np.uint16).tobytes(),
-            "rests": b"".join(rests), "docs": b"".join(s[1] for s in suffixes),
+            "rests": zstandard.compress(b"".join(rests), 3), "docs": b"".join(s[1] for s in suffixes),
             "places": np.array([s[2] for s in suffixes], np.int64).tobytes()}
 
 
 def decoded(run: dict[str, bytes]) -> Iterator[tuple[bytes, int, tuple[bytes, int]]]:
     """The suffixes of a front-coded run, one at a time."""
-    at, last = 0, b""
+    at, last, rests = 0, b"", zstandard.decompress(run["rests"])
     for i, (same, size, place) in enumerate(zip(np.frombuffer(run["same"], np.uint16).tolist(),
                                                 np.frombuffer(run["sizes"], np.uint16).tolist(),
                                                 np.frombuffer(run["places"], np.int64).tolist())):
-        last = last[:same] + run["rests"][at:at + size]
+        last = last[:same] + rests[at:at + size]
         at += size
         yield last, same, (run["docs"][16 * i:16 * i + 16], place)
 
 
+def _by_match(order: list[int], same: list[int], rank: int) -> Iterator[tuple[int, int]]:
+    """Partners of the string at ``rank`` from the longest match on, with its length."""
+    down, up = rank, rank + 1
+    low, high = same[down], same[up]
+    while low or high:
+        if low >= high:
+            down -= 1
+            yield order[down], low
+            low = min(low, same[down])
+        else:
+            yield order[up], high
+            up += 1
+            high = min(high, same[up])
+    while True:
+        yield -1, 0
+
+
 def reaches(rights: list[bytes], lefts: list[bytes], copies: list[int], length: int) -> list[tuple[int, int] | None]:
     """How far left and right of its landmark each suffix repeats elsewhere, as parts of ``length`` bytes or more.
 
-    ``rights`` are sorted; ``lefts`` hold the bytes before the landmark in reverse.
-    A suffix may match one partner further to the left and another further to the
-    right.  Partners are tried from the longest match on, in both directions,
-    until the first one that matches ``length`` bytes in all.
+    ``lefts`` hold the bytes before the landmark in reverse.  A suffix may match
+    one partner further to the left and another further to the right.  Partners
+    are tried from the longest match on, by turns for either side, until those
+    that are left can't match ``length`` bytes in all or go beyond what was found.
     """
     n = len(rights)
     found: list[tuple[int, int] | None] = [None] * n
@@ -165,56 +182,46 @@ def reaches(rights: list[bytes], lefts: list[bytes], copies: list[int], length:
                 unsettled.append(i)
     if not unsettled:
         return found
+    if n == 2:
+        reach = shared(lefts[0], lefts[1]), shared(rights[0], rights[1])
+        return [reach if i in unsettled and sum(reach) >= length else found[i] for i in (0, 1)]
 
-    def furthest(strings: list[bytes], others: list[bytes]) -> tuple[Callable[[int], int], Callable[[int], int]]:
-        """The longest match of one side with any partner, and the longest of those that suffice."""
+    sides = []
+    for strings in (lefts, rights):
         order = sorted(range(n), key=strings.__getitem__)
-        rank = {i: r for r, i in enumerate(order)}
-        same = [0, *(shared(strings[a], strings[b]) for a, b in zip(order, order[1:])), 0]
-
-        def best(i: int) -> int:
-            return max(same[rank[i]], same[rank[i] + 1])
-
-        def sufficient(i: int) -> int:
-            down, up = rank[i], rank[i] + 1
-            low, high = same[down], same[up]
-            while low or high:
-                if low >= high:
-                    down -= 1
-                    j, reach = order[down], low
-                    low = min(low, same[down])
-                else:
-                    j, reach = order[up], high
-                    up += 1
-                    high = min(high, same[up])
-                if reach + len(others[i]) < length:
-                    return 0
-                if reach + shared(others[i], others[j]) >= length:
-                    return reach
-            return 0
-
-        return best, sufficient
-
-    best_right, right_of = furthest(rights, lefts)
-    best_left, left_of = furthest(lefts, rights)
+        rank = [0] * n
+        for r, i in enumerate(order):
+            rank[i] = r
+        sides.append((order, [0, *(shared(strings[a], strings[b]) for a, b in zip(order, order[1:])), 0], rank))
     for i in unsettled:
-        if best_left(i) + best_right(i) >= length and (right := right_of(i)):
-            found[i] = left_of(i), right
+        by_left, by_right = (_by_match(order, same, rank[i]) for order, same, rank in sides)
+        left = right = 0
+        while True:
+            (a, most_left), (b, most_right) = next(by_left), next(by_right)
+            if most_left + most_right < length or (left >= most_left and right >= most_right):
+                break
+            for j, l, r in ((a, most_left, None), (b, None, most_right)):
+                if j >= 0:
+                    l = shared(lefts[i], lefts[j]) if l is None else l
+                    r = shared(rights[i], rights[j]) if r is None else r
+                    if l + r >= length:
+                        left, right = max(left, l), max(right, r)
+        if right:
+            found[i] = left, right
     return found
 
 
 def _landmarks_of(docs: DataFrame, length: int) -> DataFrame:
-    """``hash, doc, place`` of every landmark."""
+    """``doc, hashes, places`` of the landmarks in every text that has any."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc, text in zip(batch.column(0), batch.column(1)):
-                places, hashes = landmarks((text.as_py() or "").encode(), length)
-                if len(places):
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(hashes), pa.array([doc.as_py()] * len(places), pa.binary()), pa.array(places)],
-                        ["hash", "doc", "place"])
+            found = [(doc, *landmarks(text.as_py().encode(), length)) for doc, text in zip(*batch.columns)]
+            found = [f for f in found if len(f[1])]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([f[0].as_py() for f in found], pa.binary()), pa.array([f[2] for f in found], pa.list_(pa.int64())),
+                 pa.array([f[1] for f in found], pa.list_(pa.int64()))], ["doc", "hashes", "places"])
 
-    return docs.select("doc", "text").mapInArrow(find, "hash long, doc binary, place long")
+    return docs.select("doc", "text").mapInArrow(find, "doc binary, hashes array<long>, places array<long>")
 
 
 def _runs(suffixes: DataFrame, length: int, targets: int) -> DataFrame:
@@ -323,8 +330,9 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", le
     name = F.unhex(F.md5(F.concat_ws(":", F.col(f"`{key}`").cast("string"), body).cast("binary")))
     named = docs.select(F.col(f"`{key}`").alias("key"), body.alias("text"), name.alias("doc"))
 
-    found = _landmarks_of(named, length).checkpoint()
-    again = (found.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    marked = _landmarks_of(named, length).checkpoint()
+    found = marked.select("doc", F.inline(F.arrays_zip(F.col("hashes").alias("hash"), F.col("places").alias("place"))))
+    again = (marked.select(F.explode("hashes").alias("hash")).groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
              .withColumn("blocks", F.ceil(F.col("n") / BLOCK).cast("int")))
     own = F.pmod(F.xxhash64("doc", "place"), F.col("blocks")).cast("int")
     part = F.when(F.col("blocks") == 1, F.col("hash")).otherwise(
