@@ -283,7 +283,8 @@ def test_road_traffic_coverage_brute_force(spark, sf001):
 
 def test_traffic_features_carry_the_class_columns(spark, sf001):
     wide = traffic.traffic_rollup_wide(spark, sf001)
-    names = wide.columns[6:]
+    classes = [r["vclass"] for r in traffic.vehicle_classes(spark, sf001).orderBy("position").collect()]
+    names = [n for c in classes for n in (c, f"{c}_s")]
     by_key = {(r[0], r[1], r[2]): r for r in wide.collect()}
     feats = layer.traffic_features_json(spark, sf001).collect()
     checked = 0

@@ -30,7 +30,7 @@ def test_measurements_by_extension(spark, workdir):
 
 def test_feature_collection_and_spatial_reader(spark, workdir):
     # A made-up collection in web-Mercator metres.
-    doc = {"type": "FeatureCollection", "features": [
+    doc = {"type": "FeatureCollection", "crs": {"properties": {"name": "urn:ogc:def:crs:EPSG::3857"}}, "features": [
         {"type": "Feature", "properties": {"PK": 7, "HEIGHT": 12.5, "POP": 3},
          "geometry": {"type": "Polygon", "coordinates": [[[0, 0], [1000, 0], [1000, 1000], [0, 0]]]}},
         {"type": "Feature", "properties": {"PK": "8"}, "geometry": None},

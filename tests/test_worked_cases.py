@@ -75,10 +75,9 @@ def test_class_rollup_long_form(rollup_input):
     assert car[("r1", T[0])] == (3.0, 10.0)
 
 
-def test_class_names_that_shadow_totals_are_refused(spark):
+def test_class_names_that_shadow_totals_get_a_number(spark):
     df = readings(spark, [("r1", T[0], T[1], "Speed", 1.0, 1.0, 1.0, 1.0)])
-    with pytest.raises(ValueError, match="collides"):
-        traffic.traffic_rollup_wide(df)
+    assert traffic.traffic_rollup_wide(df).columns[6:] == ["Speed_2", "Speed_s"]
 
 
 def test_classes_differing_in_case_stay_apart(spark):

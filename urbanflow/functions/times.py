@@ -72,7 +72,7 @@ def parse_local_time(c: Column | str, trim: bool = True, allow_date: bool = True
     """
     s = _normalise(c, trim)
     zone = _ZONE + "?" if allow_zone else ""
-    pattern = rf"^{_DATE}(?:T{_CLOCK}{zone})?$" if allow_date else rf"^{_DATE}T{_CLOCK}{zone}$"
+    pattern = rf"^{_DATE}(?:T{_CLOCK}{zone})?\z" if allow_date else rf"^{_DATE}T{_CLOCK}{zone}\z"
     has_offset, has_z = _zone_parts(s)
     valid = s.rlike(pattern)
     n = F.length(s)
@@ -101,7 +101,11 @@ def to_instant(c: Column | str) -> Column:
     Pure microsecond arithmetic: no time-zone lookup per row and no
     dependence on the session time zone.
     """
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch(), _col(c)))
+    t = _col(c)
+    seconds = (F.unix_date(t.cast("date")).cast("long") * 86400
+               + F.hour(t).cast("long") * 3600 + F.minute(t).cast("long") * 60)
+    return F.timestamp_micros(seconds * 1_000_000
+                              + (F.extract(F.lit("SECOND"), t) * 1_000_000).cast("long"))
 
 
 def utc_wall_clock(c: Column | str) -> Column:

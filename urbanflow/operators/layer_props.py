@@ -102,7 +102,13 @@ def scrub_props_text(text: str | None):
         clean[k] = c
         if hit:
             scrubbed.append(k)
-    return sorted(set(scrubbed)), json.dumps(clean, ensure_ascii=False, allow_nan=False)
+    cleaned = json.dumps(clean, ensure_ascii=False, allow_nan=False)
+    try:
+        cleaned.encode()
+        return sorted(set(scrubbed)), cleaned
+    except UnicodeEncodeError:  # half of a surrogate pair can only be written as an escape
+        names = {k.encode("utf-8", "replace").decode() for k in scrubbed}
+        return sorted(names), json.dumps(clean, allow_nan=False)
 
 
 # Functions of this module run inside Spark tasks; ship them by value so the

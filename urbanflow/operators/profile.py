@@ -92,32 +92,21 @@ def duplicate_report(df: DataFrame, key: list[str]) -> DataFrame:
 def profile_tables(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     """One row per named Parquet table: rows, columns, time-like columns, or the read error.
 
-    A table that fails to resolve (missing path, unreadable footer) becomes a
-    row with an error message and the others go on.  Counting runs as one
-    Spark job over the union of per-table aggregates.
+    A table that can't be read to its end (missing path, unreadable footer,
+    a corrupt part file) becomes a row with an error message and the others go
+    on, so each table is counted by a job of its own.
     """
     schema = ("table STRING, rows BIGINT, columns ARRAY<STRING>, time_like ARRAY<STRING>, "
               "error STRING")
-    parts: list[DataFrame] = []
-    failures = []
+    report = []
     for name, path in paths.items():
         try:
             df = spark.read.parquet(path)
-            cols = df.columns
+            report.append((name, df.count(), df.columns, time_like_columns(df.columns), None))
         except Exception as exc:
             message = str(exc).strip().splitlines()[0] if str(exc).strip() else type(exc).__name__
-            failures.append((name, None, None, None, message))
-            continue
-        parts.append(df.agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(name).alias("table"), "rows",
-            F.array(*[F.lit(c) for c in cols]).cast("array<string>").alias("columns"),
-            F.array(*[F.lit(c) for c in time_like_columns(cols)]).cast("array<string>")
-            .alias("time_like"),
-            F.lit(None).cast("string").alias("error")))
-    result = spark.createDataFrame(failures, schema)
-    for part in parts:
-        result = result.unionByName(part)
-    return result
+            report.append((name, None, None, None, message))
+    return spark.createDataFrame(report, schema)
 
 
 def preview_tables(spark: SparkSession, paths: dict[str, str], n: int = 5) -> DataFrame:

@@ -21,9 +21,6 @@ from urbanflow.functions.numeric import finite_or_null
 KEYS = ["id", "begin", "end"]
 MEASURES = ["entered", "left", "speed", "speedRelative"]
 ROLLUP_COLUMNS = ["id", "begin", "end", "vehicles", "speed", "speedRelative"]
-# Upper bound on distinct vehicle classes turned into columns; the class list
-# is collected to the driver, so it must stay small.
-MAX_CLASSES = 1000
 
 
 def scrub_traffic_measures(readings: DataFrame) -> DataFrame:
@@ -71,74 +68,41 @@ def traffic_rollup(readings: DataFrame) -> DataFrame:
 def vehicle_classes(readings: DataFrame) -> DataFrame:
     """Distinct non-null classes over all rows, with their 0-based code-point position."""
     classes = readings.select("vclass").where(F.col("vclass").isNotNull()).distinct()
-    # The class list is tiny (bounded by MAX_CLASSES), so one ordered partition is fine.
+    # One row per distinct class, so one ordered partition is fine.
     return classes.select(
         (F.row_number().over(Window.orderBy("vclass")) - 1).cast("int").alias("position"),
         "vclass")
 
 
-def class_list(readings: DataFrame) -> list[tuple[str, bool]]:
-    """Sorted (class, seen on a row with both interval bounds) pairs, collected to the driver."""
-    flags = (readings.where(F.col("vclass").isNotNull())
-             .groupBy("vclass")
-             .agg(F.max(F.col("begin").isNotNull() & F.col("end").isNotNull()).alias("timed")))
-    rows = flags.limit(MAX_CLASSES + 1).collect()
-    if len(rows) > MAX_CLASSES:
-        raise ValueError(f"more than {MAX_CLASSES} vehicle classes; pass the class list explicitly")
-    return sorted(((r["vclass"], bool(r["timed"])) for r in rows), key=lambda t: t[0])
+def _all_classes(readings: DataFrame) -> Column:
+    """Sorted ``(vclass, timed)`` of all rows as one array; ``timed``: seen with both interval bounds."""
+    timed = F.max(F.col("begin").isNotNull() & F.col("end").isNotNull())
+    classes = readings.where(F.col("vclass").isNotNull()).groupBy("vclass").agg(timed.alias("timed"))
+    return classes.agg(F.sort_array(F.collect_list(F.struct("vclass", "timed")))).scalar()
 
 
-def check_class_names(classes: list[str]) -> None:
-    """Class columns sit beside the totals; refuse names that would collide.
+def _class_flows(readings: DataFrame) -> DataFrame:
+    """Rollup totals and ``classes``: every class's flow and speed, null where no row of the group has a class.
 
-    Classes are exact text, so ``Bus`` and ``bus`` are two classes with two
-    column pairs; a class may not shadow a total column (compared without
-    case, as Spark resolves names) nor another class's speed column.
+    Sums are taken per key and class first, so the work doesn't depend on how
+    many classes there are; classes absent from a group are filled in after.
     """
-    taken = {c.lower() for c in ROLLUP_COLUMNS}
-    seen: set[str] = set()
-    for cls in classes:
-        for name in (cls, f"{cls}_s"):
-            if name.lower() in taken or name in seen:
-                raise ValueError(f"vehicle class {cls!r} collides with column {name!r}")
-            seen.add(name)
-
-
-def _class_aggregates(classes: list[tuple[str, bool]]) -> list[Column]:
-    aggs = [F.count("vclass").alias("_classed")]
-    for i, (cls, _) in enumerate(classes):
-        is_cls = F.col("vclass") == F.lit(cls)
-        aggs.append(F.sum(F.when(is_cls, F.col("w"))).alias(f"_c{i}_w"))
-        aggs.append(F.sum(F.when(is_cls, F.col("speed_w"))).alias(f"_c{i}_sw"))
-    return aggs
-
-
-def _class_values(i: int, timed: bool) -> tuple[Column, Column]:
-    """(flow, speed) of class ``i`` in a group; null when the group has no classed row."""
-    if not timed:
-        return F.lit(None).cast("double"), F.lit(None).cast("double")
-    has_class = F.col("_classed") > 0
-    flow = F.when(has_class, F.coalesce(F.col(f"_c{i}_w"), F.lit(0.0)))
-    speed = F.when(has_class & (flow != 0), F.coalesce(F.col(f"_c{i}_sw"), F.lit(0.0)) / flow)
-    return flow, speed
-
-
-def _class_pairs(readings: DataFrame, classes: list[str] | None) -> list[tuple[str, bool]]:
-    if classes is None:
-        pairs = class_list(readings)
-    else:
-        timed = dict(class_list(readings))
-        pairs = [(c, timed.get(c, False)) for c in sorted(set(classes))]
-    return pairs
-
-
-def _wide_sums(readings: DataFrame, pairs: list[tuple[str, bool]]) -> DataFrame:
-    return valid_flow(readings).groupBy(*KEYS).agg(
-        F.sum("w").alias("_w"),
-        F.sum("speed_w").alias("_sw"),
-        F.sum(F.col("speedRelative") * F.col("w")).alias("_rw"),
-        *_class_aggregates(pairs),
-    )
+    per_class = valid_flow(readings).groupBy(*KEYS, "vclass").agg(
+        F.sum("w").alias("w"), F.sum("speed_w").alias("sw"),
+        F.sum(F.col("speedRelative") * F.col("w")).alias("rw"))
+    own = F.when(F.col("vclass").isNotNull(), F.struct("vclass", F.struct("w", "sw").alias("sums")))
+    groups = per_class.groupBy(*KEYS).agg(
+        F.sum("w").alias("_w"), F.sum("sw").alias("_sw"), F.sum("rw").alias("_rw"),
+        F.map_from_entries(F.collect_list(own)).alias("_own")).withColumn("_all", _all_classes(readings))
+
+    def filled(c: Column) -> Column:
+        sums = F.col("_own")[c["vclass"]]
+        flow = F.when(c["timed"], F.coalesce(sums["w"], F.lit(0.0)))
+        speed = F.when(flow != 0, F.coalesce(sums["sw"], F.lit(0.0)) / flow)
+        return F.struct(c["vclass"].alias("vclass"), flow.alias("vehicles"), speed.alias("speed"))
+
+    classes = F.when(F.size("_own") > 0, F.transform("_all", filled))
+    return groups.select(*_totals(), classes.alias("classes"), "_all")
 
 
 def _totals() -> list[Column]:
@@ -150,64 +114,55 @@ def _totals() -> list[Column]:
     ]
 
 
-def _class_columns(pairs: list[tuple[str, bool]]) -> list[tuple[str, Column]]:
-    """(column name, value) for ``<class>`` and ``<class>_s`` of every class, in class order."""
-    cols = []
-    for i, (cls, timed) in enumerate(pairs):
-        flow_c, speed_c = _class_values(i, timed)
-        cols += [(cls, flow_c), (f"{cls}_s", speed_c)]
-    return cols
-
-
-def traffic_rollup_wide(readings: DataFrame, classes: list[str] | None = None) -> DataFrame:
+def traffic_rollup_wide(readings: DataFrame) -> DataFrame:
     """The layer's wide shape: totals, then ``<class>`` and ``<class>_s`` per sorted class.
 
     Classes come from all rows, bad times included; a class seen only on rows
     without an interval gets all-null columns, and a group whose rows all lack
-    a class gets null in every class column.  Class names are exact text, so
-    ``Bus`` and ``bus`` give separate columns; refer to them by position, as
-    Spark resolves column names without case.
+    a class gets null in every class column.  Spark tells columns apart without
+    case, so a name that is taken gets a number: ``Bus``, then ``bus_2``.
     """
-    pairs = _class_pairs(readings, classes)
-    check_class_names([c for c, _ in pairs])
-    cols = [value.alias(name) for name, value in _class_columns(pairs)]
-    return _wide_sums(readings, pairs).select(*_totals(), *cols)
+    names = [r[0] for r in vehicle_classes(readings).orderBy("position").select("vclass").collect()]
+    taken, columns = {c.lower() for c in ROLLUP_COLUMNS}, []
 
+    def free(name: str) -> str:
+        n, found = 2, name
+        while found.lower() in taken:
+            found, n = f"{name}_{n}", n + 1
+        taken.add(found.lower())
+        return found
 
-def traffic_rollup_class_map(readings: DataFrame, classes: list[str] | None = None) -> DataFrame:
+    for i, name in enumerate(names):
+        own = F.get(F.col("classes"), F.lit(i))
+        columns += [own["vehicles"].alias(free(name)), own["speed"].alias(free(f"{name}_s"))]
+    return _class_flows(readings).select(*ROLLUP_COLUMNS, *columns)
+
+
+def traffic_rollup_class_map(readings: DataFrame) -> DataFrame:
     """The rollup with the class columns as one ordered map ``class_values``.
 
-    Keys are ``<class>`` and ``<class>_s`` in sorted class order; a map keeps
-    exact-text names that differ only in case apart.
+    Keys are ``<class>`` and ``<class>_s`` in sorted class order, as exact text.
+    A class that has the name of a total is called ``<class>_class``.  Where
+    another class has the name of a class's speed, the speed is called
+    ``<class> speed``.
     """
-    pairs = _class_pairs(readings, classes)
-    check_class_names([c for c, _ in pairs])
-    entries = _class_columns(pairs)
-    if entries:
-        class_map = F.map_from_arrays(F.array(*[F.lit(n) for n, _ in entries]),
-                                      F.array(*[v.cast("double") for _, v in entries]))
-    else:
-        class_map = F.create_map().cast("map<string,double>")
-    return _wide_sums(readings, pairs).select(*_totals(), class_map.alias("class_values"))
-
-
-def traffic_class_rollup(readings: DataFrame, classes: list[str] | None = None) -> DataFrame:
-    """Long form of the class columns: one row per group that has a classed row, per class.
-
-    Built from the same single aggregate as the wide shape, then unpivoted with
-    ``inline``, so it costs one shuffle.
-    """
-    pairs = _class_pairs(readings, classes)
-    schema = "id STRING, begin TIMESTAMP_NTZ, `end` TIMESTAMP_NTZ, vclass STRING, vehicles DOUBLE, speed DOUBLE"
-    if not pairs:
-        return readings.sparkSession.createDataFrame([], schema)
-    entries = []
-    for i, (cls, timed) in enumerate(pairs):
-        flow_c, speed_c = _class_values(i, timed)
-        entries.append(F.struct(F.lit(cls).alias("vclass"), flow_c.alias("vehicles"),
-                                speed_c.alias("speed")))
-    return (_wide_sums(readings, pairs).where(F.col("_classed") > 0)
-            .select(*KEYS, F.inline(F.array(*entries))))
+    names = F.transform("_all", lambda c: c["vclass"])
+
+    def entries(c: Column, i: Column) -> Column:
+        name, own = c["vclass"], F.get(F.col("classes"), i)
+        shown = F.when(name.isin(*ROLLUP_COLUMNS), F.concat(name, F.lit("_class"))).otherwise(name)
+        speed = F.concat(name, F.lit("_s"))
+        speed = F.when(F.array_contains(names, speed), F.concat(name, F.lit(" speed"))).otherwise(speed)
+        return F.array(F.struct(shown.alias("key"), own["vehicles"].alias("value")),
+                       F.struct(speed.alias("key"), own["speed"].alias("value")))
+
+    values = F.map_from_entries(F.flatten(F.transform("_all", entries)))
+    return _class_flows(readings).select(*ROLLUP_COLUMNS, values.alias("class_values"))
+
+
+def traffic_class_rollup(readings: DataFrame) -> DataFrame:
+    """Long form of the class columns: one row per group that has a classed row, per class."""
+    return _class_flows(readings).select(*KEYS, F.inline("classes"))
 
 
 def road_daily_flow(readings: DataFrame) -> DataFrame:

@@ -127,6 +127,8 @@ def publish_noise_layer(layer: DataFrame, out_dir: str, measures: list[str] | No
     props = [F.col("PK"), format_iso_seconds("begin", utc_instant=True).alias("begin"),
              format_iso_seconds("end", utc_instant=True).alias("end"),
              *[finite_or_null(F.col(f"`{c}`")).alias(c) for c in (*measures, "HEIGHT", "POP")]]
+    # Files are read in no fixed order, so each output sorts again.
+    written = written.orderBy(F.col("PK").asc_nulls_last(), "begin", "end")
     features = written.select(feature_json(F.col("geometry_json"), props).alias("feature"))
     # The three outputs read the staged table independently: run them as concurrent jobs.
     with ThreadPoolExecutor(max_workers=3) as pool:

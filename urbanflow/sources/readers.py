@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import json
+import re
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from urbanflow.functions.crs import reproject_parts
+from urbanflow.functions.crs import SOURCE_STAGES, reproject_parts
 from urbanflow.functions.wkb import decode_wkb
 from urbanflow.operators.building_export import coordinates_parts
 
@@ -106,35 +107,54 @@ def geoparquet_crs(spark: SparkSession, path: str, geometry_col: str = "geometry
     if crs is None:
         return None
     ident = crs.get("id", {}) if isinstance(crs, dict) else {}
-    return int(ident["code"]) if ident.get("authority") == "EPSG" else None
+    return crs_code(f"{ident.get('authority')}:{ident.get('code')}")
+
+
+def crs_code(name: str) -> int:
+    """The EPSG code of a CRS name such as ``EPSG:3003`` or ``urn:ogc:def:crs:OGC:1.3:CRS84``."""
+    if name.upper().endswith("CRS84"):
+        return 4326
+    if m := re.search(r"EPSG\W.*?(\d+)$", name, re.IGNORECASE):
+        return int(m[1])
+    raise ValueError(f"can't read the coordinate system {name!r}")
+
+
+def geojson_crs(spark: SparkSession, path: str) -> int:
+    """EPSG code that a FeatureCollection names in ``crs``; longitude and latitude if it names none."""
+    document = F.try_parse_json(F.col("value"))
+    row = spark.read.text(path, wholetext=True).select(
+        F.try_variant_get(document, "$.crs.properties.name", "string")).first()
+    return crs_code(row[0]) if row and row[0] else 4326
 
 
 def scan_spatial(spark: SparkSession, path: str, key: str = "PK", default_epsg: int = 3857,
-                 geometry_col: str = "geometry") -> DataFrame:
+                 geometry_col: str = "geometry", epsg: int | None = None) -> DataFrame:
     """Read a GeoParquet file or a GeoJSON FeatureCollection as rows with WGS 84 ``parts``.
 
-    The key column must exist.  The CRS comes from the GeoParquet footer;
-    without one ``default_epsg`` is assumed.  Columns: the attributes, then
-    ``geometry_type`` and ``parts`` (lon/lat).
+    The key column must exist.  ``epsg`` sets the CRS; else it comes from the
+    GeoParquet footer (``default_epsg`` without one) or the GeoJSON ``crs``
+    member (longitude and latitude without one).  Columns: the attributes,
+    then ``geometry_type`` and ``parts`` (lon/lat).
     """
     if path.lower().endswith((".geojson", ".json")):
         feats = read_feature_collection(spark, path)
-        names = ["PK", "HEIGHT", "POP"]
         attrs = [F.try_variant_get(F.col("properties")[n], "$", "string" if n == key else "double")
-                 .alias(n) for n in names]
-        epsg = default_epsg
+                 .alias(n) for n in dict.fromkeys([key, "HEIGHT", "POP"])]
+        epsg = epsg or geojson_crs(spark, path)
         shaped = feats.select(*attrs, "geometry_type", "parts")
     else:
         df = spark.read.parquet(path)
         if key not in df.columns:
             raise ValueError(f"spatial input lacks key column {key!r}; received {df.columns}")
-        epsg = geoparquet_crs(spark, path, geometry_col) or default_epsg
+        epsg = epsg or geoparquet_crs(spark, path, geometry_col) or default_epsg
         decoded = decode_wkb(geometry_col)
         others = [c for c in df.columns if c != geometry_col]
         shaped = df.select(*others, decoded["geometry_type"].alias("geometry_type"),
                            decoded["parts"].alias("parts"))
     if key not in shaped.columns:
         raise ValueError(f"spatial input lacks key column {key!r}; received {shaped.columns}")
+    if epsg not in SOURCE_STAGES:
+        raise ValueError(f"{path} is in EPSG:{epsg}; only {', '.join(map(str, SOURCE_STAGES))} can be converted")
     return shaped.withColumn("parts", reproject_parts(F.col("parts"), epsg))
 
 
