@@ -162,7 +162,8 @@ def traffic_rollup_class_map(readings: DataFrame) -> DataFrame:
 
 def traffic_class_rollup(readings: DataFrame) -> DataFrame:
     """Long form of the class columns: one row per group that has a classed row, per class."""
-    return _class_flows(readings).select(*KEYS, F.inline("classes"))
+    # The outer form keeps Spark from testing the array, and so computing it, once more before.
+    return _class_flows(readings).select(*KEYS, F.inline_outer("classes")).where("vclass is not null")
 
 
 def road_daily_flow(readings: DataFrame) -> DataFrame:
