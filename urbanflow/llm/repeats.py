@@ -27,8 +27,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 GRAM = 64
-#: Suffixes with one landmark are compared in blocks of about this many.
-BLOCK = 20_000
+#: Suffixes with one landmark are compared in blocks of about this many; every pair of blocks is one more copy of both.
+BLOCK = 200_000
 #: A task sends its suffixes on when it holds this many.
 RUN = 50_000
 _STEP = 1 << 16
