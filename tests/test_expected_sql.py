@@ -16,6 +16,7 @@ JOBS = {
     "scrub_traffic_measures": traffic.scrub_traffic_measures,
     "road_daily_flow": traffic.road_daily_flow,
     "busiest_road_intervals": traffic.busiest_road_intervals,
+    "congestion_episodes": traffic.congestion_episodes,
     "class_share_by_interval": traffic.class_share_by_interval,
     "traffic_time_bounds": traffic.traffic_time_bounds,
     "traffic_time_coverage": traffic.traffic_time_coverage,
@@ -71,7 +72,8 @@ def test_job_matches_expected_sql(spark, sf001, name):
     assert_same_rows(got, want, rel=1e-9)
 
 
-@pytest.mark.parametrize("name", ["traffic_rollup", "noise_summary", "timeline_frames",
+@pytest.mark.parametrize("name", ["traffic_rollup", "noise_summary", "timeline_frames", "congestion_episodes",
+                                  "styled_frames", "features_in_window",
                                   "resolve_feature_intervals", "unmatched_noise_keys"])
 def test_job_matches_expected_sql_on_odd_rows(spark, odd_dir, name):
     con = duckdb_views(odd_dir)

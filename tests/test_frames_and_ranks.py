@@ -60,24 +60,38 @@ def brute_force(frames, rows):
     return out
 
 
-@pytest.mark.parametrize("seed,max_row_bins", [(1, 48), (2, 48), (3, 2), (4, 1)])
-def test_frame_join_equals_per_frame_filter(spark, seed, max_row_bins):
+@pytest.mark.parametrize("seed,bin_seconds", [(1, 3600), (2, 3600), (3, 60), (4, 1)])
+def test_frame_join_equals_per_frame_filter(spark, seed, bin_seconds):
     rows = random_rows(seed, 120) + [("nob", None, minutes(30), 1.0)]
     frames = random_frames(seed + 100, 40)
     rdf = spark.createDataFrame(rows, "id string, begin timestamp_ntz, `end` timestamp_ntz, vehicles double")
     fdf = spark.createDataFrame(frames, "catalog string, position int, frame_begin timestamp_ntz, frame_end timestamp_ntz")
-    pairs = intervals.frame_join(fdf, rdf, max_row_bins=max_row_bins)
+    pairs = intervals.frame_join(fdf, rdf, bin_seconds=bin_seconds)
     got = [(r["position"], r["id"]) for r in pairs.collect()]
     assert len(got) == len(set(got)), "a pair appears twice"
     assert set(got) == brute_force(frames, rows)
 
 
-def test_frame_join_plan_avoids_nested_loop_for_regular_frames(spark):
+def test_frame_of_a_thousand_years(spark):
+    rows = random_rows(9, 200)
+    frames = [("c", 0, dt.datetime(1500, 1, 1), dt.datetime(2500, 1, 1)), ("c", 1, dt.datetime(1, 1, 1), minutes(60)),
+              ("c", 2, minutes(60), dt.datetime(9999, 12, 31))]
+    pairs = intervals.frame_join(
+        spark.createDataFrame(frames, "catalog string, position int, frame_begin timestamp_ntz, frame_end timestamp_ntz"),
+        spark.createDataFrame(rows, "id string, begin timestamp_ntz, `end` timestamp_ntz, vehicles double"))
+    got = [(r["position"], r["id"]) for r in pairs.collect()]
+    assert len(got) == len(set(got)) and set(got) == brute_force(frames, rows)
+
+
+def test_frame_join_plan_avoids_nested_loop_for_regular_frames(spark, workdir):
     rows = spark.createDataFrame(random_rows(7, 20), "id string, begin timestamp_ntz, `end` timestamp_ntz, vehicles double")
     frames = spark.createDataFrame([("c", 0, minutes(0), minutes(5))],
                                    "catalog string, position int, frame_begin timestamp_ntz, frame_end timestamp_ntz")
+    frames.write.parquet(f"{workdir}/frames")  # a stored table has a known size
+    frames = spark.read.parquet(f"{workdir}/frames")
     plan = intervals.frame_join(frames, rows)._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan
+    assert "NestedLoop" not in plan and "CartesianProduct" not in plan
 
 
 def test_ranked_matches_row_number(spark):

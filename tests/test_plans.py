@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 from urbanflow.plans import layer, noise, traffic
+from urbanflow.sources.tables import read_table
 
 
 def plan_text(df, capsys) -> str:
@@ -19,10 +20,13 @@ def test_rollup_is_one_shuffle_without_python(spark, sf0001, capsys):
     assert "PushedFilters: [IsNotNull(begin), IsNotNull(end)]" in plan
 
 
-def test_class_rollup_is_one_shuffle(spark, sf0001, capsys):
+def test_class_rollup_shuffles_sums_only(spark, sf0001, capsys):
     plan = plan_text(traffic.traffic_class_rollup(spark, sf0001), capsys)
-    assert len(re.findall(r"Exchange \(\d+\)", plan)) == 1
-    assert "Generate" in plan and "Pivot" not in plan
+    main = plan.split("Subqueries")[0]  # the list of classes is a query of its own
+    # Sums per class, then their rows per interval: readings themselves are never shuffled.
+    assert len(re.findall(r"^\(\d+\) Exchange", main, re.MULTILINE)) == 2
+    assert "partial_sum(w" in main
+    assert "Generate" in plan and "Pivot" not in plan and "Join" not in plan
 
 
 def test_window_bounds_reach_the_scan(spark, sf0001, capsys):
@@ -42,3 +46,17 @@ def test_frames_use_a_hash_join_on_time_bins(spark, sf0001, capsys):
     plan = plan_text(layer.timeline_frames(spark, sf0001), capsys)
     assert "BroadcastHashJoin" in plan
     assert "CartesianProduct" not in plan
+
+
+def test_styled_frames_do_not_gather_frames(spark, sf0001, capsys):
+    plan = plan_text(layer.styled_frames(spark, sf0001), capsys)
+    assert "BroadcastHashJoin" in plan
+    assert "hashpartitioning(position" not in plan
+
+
+def test_map_requests_read_only_days_they_touch(spark, sf0001, workdir, capsys):
+    stored = layer.store_traffic_layer(read_table(spark, sf0001, "traffic_readings"), read_table(spark, sf0001, "roads"),
+                                       f"{workdir}/layer")
+    plan = plan_text(layer.stored_window(stored, "2031-05-13", "2031-05-13T08"), capsys)
+    days = next(line for line in plan.splitlines() if line.startswith("PartitionFilters"))
+    assert "last_day" in days and "(day" in days

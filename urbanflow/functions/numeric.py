@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, FloatType, MapType, StructType
 
 _INF = float("inf")
+NUMBER_TEXT = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 
 
 def finite_or_null(c: Column | str) -> Column:
@@ -28,7 +29,8 @@ def is_finite(c: Column | str) -> Column:
 def to_double(c: Column | str) -> Column:
     """Read text or numbers as a finite double; unparseable values become null."""
     c = F.col(c) if isinstance(c, str) else c
-    return finite_or_null(c.try_cast("double"))
+    # Spark's cast also takes a number with a type letter, such as 55d.
+    return finite_or_null(F.when(c.cast("string").rlike(NUMBER_TEXT), c.try_cast("double")))
 
 
 def _scrub_value(c: Column, dtype) -> Column:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 # Year 0000 is refused: it has no place in the Gregorian calendar used downstream.
 _DATE = r"(?!0000)\d{4}-\d{2}-\d{2}"
 _CLOCK = r"\d{2}:\d{2}:\d{2}(?:\.\d+)?"
+_SHORT_CLOCK = r"\d{2}(?::\d{2}(?::\d{2}(?:\.\d+)?)?)?"
 _ZONE = r"(?:Z|[+-]\d{2}:\d{2})"
 
 ISO_DATETIME = rf"^{_DATE}T{_CLOCK}{_ZONE}?$"
@@ -47,7 +48,7 @@ def _normalise(c: Column | str, trim: bool) -> Column:
 
 def _zone_parts(s: Column) -> tuple[Column, Column]:
     """(has ``±HH:MM`` suffix, has ``Z`` suffix) of text already known to be ISO-shaped."""
-    has_offset = (F.length(s) > 10) & F.substring(s, -6, 1).isin("+", "-")
+    has_offset = (F.length(s) > 10) & F.substring(s, -6, 1).isin("+", "-") & (F.substring(s, -3, 1) == ":")
     return has_offset, s.endswith("Z")
 
 
@@ -62,17 +63,18 @@ def parse_utc_instant(c: Column | str, trim: bool = True, allow_date: bool = Tru
 
 
 def parse_local_time(c: Column | str, trim: bool = True, allow_date: bool = True,
-                     allow_zone: bool = True) -> Column:
+                     allow_zone: bool = True, allow_short: bool = False) -> Column:
     """Parse ISO text to a zone-free TIMESTAMP_NTZ.
 
     Naive text keeps its wall-clock value.  With ``allow_zone`` an ``Z`` or
     ``±HH:MM`` suffix is accepted and the value is shifted to UTC wall-clock
     time; without it such text is null.  A date alone is midnight when
-    ``allow_date`` is set.
+    ``allow_date`` is set.  With ``allow_short`` minutes and seconds may be left out.
     """
     s = _normalise(c, trim)
     zone = _ZONE + "?" if allow_zone else ""
-    pattern = rf"^{_DATE}(?:T{_CLOCK}{zone})?\z" if allow_date else rf"^{_DATE}T{_CLOCK}{zone}\z"
+    clock = _SHORT_CLOCK if allow_short else _CLOCK
+    pattern = rf"^{_DATE}(?:T{clock}{zone})?\z" if allow_date else rf"^{_DATE}T{clock}{zone}\z"
     has_offset, has_z = _zone_parts(s)
     valid = s.rlike(pattern)
     n = F.length(s)
@@ -81,6 +83,8 @@ def parse_local_time(c: Column | str, trim: bool = True, allow_date: bool = True
     local_text = (F.when(valid & has_offset, s.substr(F.lit(1), n - 6))
                   .when(valid & has_z, s.substr(F.lit(1), n - 1))
                   .when(valid, s))
+    if allow_short:
+        local_text = F.concat(local_text, F.substring(F.lit("0000-00-00T00:00:00"), F.length(local_text) + 1, F.lit(19)))
     local = local_text.try_cast("timestamp_ntz")
     # Only cast digits: a failed string-to-int cast costs an exception per row.
     hours = F.when(has_offset, F.substring(s, -5, 2)).try_cast("int")

@@ -138,6 +138,11 @@ def traffic_rollup_wide(readings: DataFrame) -> DataFrame:
     return _class_flows(readings).select(*ROLLUP_COLUMNS, *columns)
 
 
+def traffic_rollup_classes(readings: DataFrame) -> DataFrame:
+    """The rollup with ``classes``: an array of ``vclass, vehicles, speed`` with every class."""
+    return _class_flows(readings).select(*ROLLUP_COLUMNS, "classes")
+
+
 def traffic_rollup_class_map(readings: DataFrame) -> DataFrame:
     """The rollup with the class columns as one ordered map ``class_values``.
 
@@ -197,3 +202,24 @@ def busiest_road_intervals(rollup: DataFrame, k: int = 20) -> DataFrame:
     top = rollup.orderBy(*order).limit(k)
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
                       "id", "begin", "end", "vehicles", "speed")
+
+
+def congestion_episodes(readings: DataFrame, slow: float = 0.5) -> DataFrame:
+    """Unbroken runs of slow intervals per road: ``id, begin, end, intervals, lowest``.
+
+    An interval is slow when the flow-weighted mean of its relative speeds is
+    below ``slow``; a mean within 1e-9 of it isn't, so that rounding decides
+    nothing.  Slow intervals that overlap or touch are one episode.  Readings
+    without vehicles, relative speed or a positive length say nothing.
+    """
+    told = vehicle_flow(readings).where((F.col("w") > 0) & F.col("speedRelative").isNotNull() & (F.col("begin") < F.col("end")))
+    means = told.groupBy(*KEYS).agg((F.sum(F.col("speedRelative") * F.col("w")) / F.sum("w")).alias("mean"))
+    slow_ones = means.where(F.col("mean") < slow - 1e-9)
+    # A road has one row per distinct interval here, however many readings it has.
+    in_time = Window.partitionBy("id").orderBy("begin", "end")
+    reached = F.max("end").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    starts = slow_ones.withColumn("starts", F.coalesce(F.col("begin") > reached, F.lit(True)).cast("int"))
+    numbered = starts.withColumn("episode", F.sum("starts").over(in_time.rowsBetween(Window.unboundedPreceding, 0)))
+    return numbered.groupBy("id", "episode").agg(
+        F.min("begin").alias("begin"), F.max("end").alias("end"), F.count(F.lit(1)).alias("intervals"),
+        F.min("mean").alias("lowest")).drop("episode")

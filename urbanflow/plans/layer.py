@@ -11,8 +11,9 @@ from __future__ import annotations
 
 import logging
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from urbanflow.functions.crs import reproject_parts
@@ -185,6 +186,66 @@ def traffic_window_api(spark: SparkSession, folder: str, start: str | None = "20
         *LAYER_COLUMNS, "var_min", "var_max")
 
 
+#: Requests as the map sends them: number, start, end and variable.  Some bounds and names are wrong on purpose.
+MAP_REQUESTS = [
+    (1, "2031-05-12T08:00", "2031-05-12T08:05", "vehicles"),
+    (2, "2031-05-13", None, "bus"),
+    (3, "soon", "2031-05-12 00:30:00", "truck_s"),
+    (4, None, "soon", "nonsense"),
+]
+
+
+def store_traffic_layer(readings: DataFrame, roads: DataFrame, path: str) -> DataFrame:
+    """Write the layer with shapes and class values, partitioned by the days of its intervals, and read it.
+
+    ``day`` is the day an interval begins on, ``last_day`` the one it ends on: with
+    both, a window reads no day that it can't touch.
+    """
+    rows = traffic.traffic_rollup_classes(readings).join(road_shapes(roads), "id", "left").withColumns(
+        {"day": F.to_date("begin"), "last_day": F.to_date("end")})
+    sinks.write_partitioned_parquet(rows, path, ["day", "last_day"])
+    return readings.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def stored_window(stored: DataFrame, start: str | None, stop: str | None) -> DataFrame:
+    """Rows of the stored layer that touch the window, from the days that it touches."""
+    first, last = intervals.parse_bound(start), intervals.parse_bound(stop)
+    if first is not None:
+        stored = stored.where(F.col("last_day") >= F.lit(first.date()))
+    if last is not None:
+        stored = stored.where(F.col("day") <= F.lit(last.date()))
+    return intervals.window_filter(stored, start, stop)
+
+
+def requested_value(var: str) -> Column:
+    """A total, else the flow of the class named ``var``, else the speed of the class before ``_s``, else null."""
+    if var in LAYER_VARIABLES:
+        return F.col(var)
+
+    def of_class(name: str) -> Column:
+        return F.get(F.filter("classes", lambda c: c["vclass"] == F.lit(name)), F.lit(0))
+
+    flow = of_class(var)
+    speed = of_class(var[:-2])["speed"] if var.endswith("_s") else F.lit(None).cast("double")
+    return F.when(flow.isNotNull(), flow["vehicles"]).otherwise(speed)
+
+
+def answer_map_requests(spark: SparkSession, folder: str, out_dir: str | None = None,
+                        requests: list[tuple] = MAP_REQUESTS) -> DataFrame:
+    """Store the layer once and answer every request from it: its rows, the variable and its range."""
+    stored = store_traffic_layer(read_table(spark, folder, "traffic_readings"), read_table(spark, folder, "roads"),
+                                 f"{out_dir or scratch_dir(spark, 'stored_layer')}/traffic_layer")
+
+    def answer(number: int, start: str | None, stop: str | None, var: str) -> DataFrame:
+        kept = stored_window(stored, start, stop).select(
+            F.lit(number).cast("int").alias("request"), "id", "begin", "end", "geometry_type",
+            requested_value(var).alias("value"))
+        ends = kept.agg(F.struct(F.min("value").alias("var_min"), F.max("value").alias("var_max"))).scalar()
+        return kept.withColumn("_ends", ends).select(*kept.columns, "_ends.var_min", "_ends.var_max")
+
+    return reduce(DataFrame.unionByName, [answer(*r) for r in requests])
+
+
 def traffic_minmax_api(spark: SparkSession, folder: str, start: str | None = "2031-05-12T17:00:00",
                        stop: str | None = "2031-05-12T18:00:00", var: str = "speed",
                        scope: str = "filtered") -> DataFrame:
@@ -242,9 +303,18 @@ def timeline_frames(spark: SparkSession, folder: str, catalog: str = "first_day_
 
 
 def styled_frames(spark: SparkSession, folder: str, catalog: str = "first_day_5min") -> DataFrame:
-    """Every road of every frame coloured by vehicles on that frame's own range."""
-    pairs = timeline_frames(spark, folder, catalog)
-    ranged = intervals.with_frame_range(pairs, ["position"], "vehicles")
+    """Every road of every frame coloured by vehicles on that frame's own range.
+
+    Ranges are written, one row per frame: Spark then knows how small they are
+    and can send them to the rows, instead of gathering each frame's rows.
+    """
+    path = scratch_dir(spark, "frame_ranges")
+    rows = layer(spark, folder).select("id", "begin", "end", "vehicles").checkpoint()
+    frames = _frames(spark, folder, catalog).drop("catalog")
+    ranges = intervals.frame_join(frames, rows).groupBy(*frames.columns).agg(
+        F.min("vehicles").alias("lo"), F.max("vehicles").alias("hi"))
+    ranges.write.parquet(path)
+    ranged = intervals.frame_join(spark.read.schema(ranges.schema).parquet(path), rows)
     color = color_ramp(F.col("vehicles"), F.col("lo"), F.col("hi"))
     return ranged.select("position", "id", "begin", "end", "vehicles", color["r"].alias("r"),
                          color["g"].alias("g"), color["b"].alias("b"), color["a"].alias("a"))

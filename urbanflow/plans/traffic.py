@@ -61,6 +61,11 @@ def busiest_road_intervals(spark: SparkSession, folder: str, k: int = 20) -> Dat
     return traffic.busiest_road_intervals(traffic.traffic_rollup(readings(spark, folder)), k)
 
 
+def congestion_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    """When and for how long each road was congested."""
+    return traffic.congestion_episodes(readings(spark, folder))
+
+
 def class_share_by_interval(spark: SparkSession, folder: str) -> DataFrame:
     """Each vehicle class's share of the city-wide flow per interval."""
     return traffic.class_share_by_interval(readings(spark, folder))

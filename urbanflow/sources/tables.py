@@ -19,6 +19,7 @@ TABLE_SCHEMAS: dict[str, str] = {
     "buildings": "PK BIGINT, HEIGHT DOUBLE, POP DOUBLE, geometry BINARY",
     "noise_readings": (
         "PK STRING, begin STRING, `end` STRING, Lden DOUBLE, LAeq DOUBLE, seq BIGINT"),
+    "noise_csv": "file_no BIGINT, content STRING",
     "building_geojson": "line_no BIGINT, feature STRING",
     "layer_features": (
         "feature_id BIGINT, begin STRING, start STRING, `end` STRING, `timestamp` STRING, "
