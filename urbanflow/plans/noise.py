@@ -12,8 +12,8 @@ from urbanflow.functions.crs import reproject_parts
 from urbanflow.functions.geojson import feature_json, geometry_json
 from urbanflow.functions.numeric import finite_or_null, to_double
 from urbanflow.functions.times import format_iso_seconds
-from urbanflow.functions.wkb import encode_wkb
-from urbanflow.operators import building_export, noise as noise_ops
+from urbanflow.functions.wkb import all_vertices, encode_wkb
+from urbanflow.operators import building_export, nearby, noise as noise_ops
 from urbanflow.operators import geometry as geometry_ops
 from urbanflow.operators.ordering import ranked
 from urbanflow.operators.parallel import spread
@@ -110,32 +110,34 @@ def _with_published_shape(attrs: DataFrame, source_epsg: int) -> DataFrame:
     })
 
 
-def publish_noise_layer(layer: DataFrame, out_dir: str, measures: list[str] | None = None) -> dict:
+def publish_noise_layer(layer: DataFrame, out_dir: str, measures: list[str] | None = None, key: str = "PK",
+                        extra: tuple[str, ...] = ()) -> dict:
     """Write the sorted layer as GeoParquet (EPSG:4326) and line-delimited GeoJSON; report it.
 
     ``layer`` must carry ``geometry`` (WKB) and ``geometry_json``.  The layer
     is written once and both the GeoJSON and the report read the written table.
+    ``extra`` columns go into the GeoParquet only.
     """
     measures = list(noise_ops.NOISE_MEASURES if measures is None else measures)
-    columns = ["PK", "begin", "end", *measures, "HEIGHT", "POP", "has_geometry"]
-    ordered = layer.orderBy(F.col("PK").asc_nulls_last(), "begin", "end")
-    table = ordered.select(*[F.col(f"`{c}`") for c in columns], "geometry", "geometry_json")
+    columns = [key, "begin", "end", *measures, "HEIGHT", "POP", "has_geometry", *extra]
+    order = [F.col(f"`{key}`").asc_nulls_last(), F.col("begin"), F.col("end")]
+    table = layer.orderBy(*order).select(*[F.col(f"`{c}`") for c in columns], "geometry", "geometry_json")
     staging = f"{out_dir}/_layer"
     table.write.mode("errorifexists").parquet(staging)
     written = layer.sparkSession.read.parquet(staging)
     geoparquet_path = f"{out_dir}/noise_geoparquet"
-    props = [F.col("PK"), format_iso_seconds("begin", utc_instant=True).alias("begin"),
+    props = [F.col(f"`{key}`"), format_iso_seconds("begin", utc_instant=True).alias("begin"),
              format_iso_seconds("end", utc_instant=True).alias("end"),
              *[finite_or_null(F.col(f"`{c}`")).alias(c) for c in (*measures, "HEIGHT", "POP")]]
     # Files are read in no fixed order, so each output sorts again.
-    written = written.orderBy(F.col("PK").asc_nulls_last(), "begin", "end")
+    written = written.orderBy(*order)
     features = written.select(feature_json(F.col("geometry_json"), props).alias("feature"))
     # The three outputs read the staged table independently: run them as concurrent jobs.
     with ThreadPoolExecutor(max_workers=3) as pool:
         rows = pool.submit(sinks.write_geoparquet, written.drop("geometry_json"), geoparquet_path,
                            "geometry", ["Polygon", "MultiPolygon"])
         lines = pool.submit(sinks.write_lines, features, "feature", f"{out_dir}/noise_geojson")
-        summary = pool.submit(lambda: noise_ops.noise_summary(written).collect()[0])
+        summary = pool.submit(lambda: noise_ops.noise_summary(written, key).collect()[0])
         lines.result()
         rows, summary = rows.result(), summary.result()
     report = {"rows": rows, "distinct_keys": summary["distinct_keys"],
@@ -156,6 +158,51 @@ def prepare_noise_layer(spark: SparkSession, folder: str, out_dir: str | None =
     return spark.read.parquet(report["geoparquet"]).select(*LAYER_COLUMNS)
 
 
+def noise_measurements_csv(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Build and publish the noise layer from headed CSV files; of repeated readings the last delivered counts."""
+    out = out_dir or scratch_dir(spark, "noise_layer_csv")
+    measures = noise_ops.NOISE_MEASURES
+    readings = readers.read_csv_documents(spread(read_table(spark, folder, "noise_csv")), ["PK", "begin", "end", *measures])
+    attrs = _with_published_shape(noise_ops.building_attributes(buildings(spark, folder), with_shape=True), 3003)
+    layer = noise_ops.noise_layer(readings.withColumns({m: to_double(m) for m in measures}), attrs,
+                                  order_col=readers.ORDER_COLUMN, carry=["geometry", "geometry_json"])
+    report = publish_noise_layer(layer, out)
+    return spark.read.parquet(report["geoparquet"]).select(*LAYER_COLUMNS)
+
+
+BOUNDS = ("lon_min", "lat_min", "lon_max", "lat_max")
+
+
+def noise_layer_of_building_files(readings: DataFrame, buildings_path: str, key: str, out_dir: str) -> DataFrame:
+    """Build and publish the noise layer with buildings from GeoJSON files, each in its own coordinate system.
+
+    ``readings`` name buildings in ``key``, as the features' properties do.  Of
+    several features with one key the one with the greatest height counts, then
+    residents, then bounds.  Returns the published rows with the bounds of their shapes.
+    """
+    shapes = readers.scan_building_files(readings.sparkSession, buildings_path, key)
+    vertices = all_vertices(F.col("parts"))
+    xs, ys = (F.transform(vertices, lambda v, axis=axis: v[axis]) for axis in ("x", "y"))
+    ends = dict(zip(BOUNDS, (F.array_min(xs), F.array_min(ys), F.array_max(xs), F.array_max(ys))))
+    chosen = F.struct("HEIGHT", "POP", *[c.alias(name) for name, c in ends.items()],
+                      F.col("parts").isNotNull().alias("has_geometry"), "geometry_type", "parts")
+    attrs = (shapes.select(F.col(f"`{key}`").alias("_key"), chosen.alias("_b")).where("_key is not null")
+             .groupBy("_key").agg(F.max("_b").alias("_b")).select("_key", "_b.*"))
+    layer = noise_ops.noise_layer(readings, _with_published_shape(attrs, 4326), key=key,
+                                  carry=[*BOUNDS, "geometry", "geometry_json"])
+    report = publish_noise_layer(layer, out_dir, key=key, extra=BOUNDS)
+    return readings.sparkSession.read.parquet(report["geoparquet"]).select(
+        f"`{key}`", "begin", "end", *noise_ops.NOISE_MEASURES, "HEIGHT", "POP", *BOUNDS)
+
+
+def noise_with_nearby_traffic(spark: SparkSession, folder: str, metres: float = 50.0) -> DataFrame:
+    """Every noise reading of a building with a shape, the roads near it and the vehicles on them in that time."""
+    layer = noise_layer(spark, folder).select("PK", "begin", "end", "Lden")
+    roads = read_table(spark, folder, "roads")
+    near = nearby.near_roads(spread(buildings(spark, folder)), spread(roads), metres).checkpoint()
+    return nearby.with_nearby_traffic(layer, near, read_table(spark, folder, "traffic_readings"))
+
+
 def building_geojson(spark: SparkSession, folder: str) -> DataFrame:
     """The building export lines, spread over the cluster: every line is parsed as JSON."""
     return spread(read_table(spark, folder, "building_geojson"))

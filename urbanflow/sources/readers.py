@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import csv
+import io
 import json
 import re
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from urbanflow.functions.crs import SOURCE_STAGES, reproject_parts
 from urbanflow.functions.wkb import decode_wkb
-from urbanflow.operators.building_export import coordinates_parts
+from urbanflow.operators.building_export import coordinates_parts, key_text, number_value
 
 ORDER_COLUMN = "_delivery_order"
 
@@ -40,14 +44,68 @@ def scan_measurements(spark: SparkSession, path: str, schema: StructType | str |
     return df.withColumn(ORDER_COLUMN, order)
 
 
-def read_feature_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Line-delimited GeoJSON Features: one row per line, ``line`` text and ``line_no``.
+def read_csv_documents(files: DataFrame, columns: list[str], content: str = "content",
+                       number: str = "file_no") -> DataFrame:
+    """Rows of headed CSV files, each held whole as text in one row of ``files``.
 
-    Parsing is left to ``urbanflow.operators.building_export`` so that bad
-    lines can be quarantined rather than dropped.
+    Gives ``columns`` as text, found by exact name in any order, and
+    ``_delivery_order``: the file's number, then the place in the file.  Empty
+    fields are null, missing ones at the end of a line too.  A file that lacks a
+    column fails the job; one without any text adds nothing.
     """
-    lines = spark.read.text(path).withColumnRenamed("value", "feature")
-    return lines.withColumn("line_no", F.monotonically_increasing_id()).select("line_no", "feature")
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        csv.field_size_limit(2 ** 31 - 1)
+        names = [*columns, "_file", "_place"]
+        for batch in batches:
+            for file, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                lines = csv.reader(io.StringIO((text.as_py() or "").removeprefix("\ufeff"), newline=""))
+                header = next(lines, None)
+                if header is None:
+                    continue
+                if missing := [c for c in columns if c not in header]:
+                    raise ValueError(f"CSV file {file} lacks columns {missing}; received columns {header}")
+                places = [header.index(c) for c in columns]
+                found = [line for line in lines if line]
+                fields = [pa.array([line[p] or None if p < len(line) else None for line in found], pa.string()) for p in places]
+                yield pa.RecordBatch.from_arrays(
+                    [*fields, pa.array([file] * len(found), pa.int64()), pa.array(range(len(found)), pa.int64())], names)
+
+    schema = ", ".join([*(f"`{c}` string" for c in columns), "_file bigint", "_place bigint"])
+    return files.select(number, content).mapInArrow(rows, schema).select(
+        *[f"`{c}`" for c in columns], F.struct("_file", "_place").alias(ORDER_COLUMN))
+
+
+def scan_building_files(spark: SparkSession, path: str, key: str) -> DataFrame:
+    """Buildings of all GeoJSON FeatureCollections below ``path``: ``key, HEIGHT, POP, geometry_type, parts``.
+
+    Each file is read in the coordinate system that it declares (longitude and
+    latitude if none); ``parts`` are in longitude and latitude.  Files without the
+    key and systems that can't be converted are errors.
+    """
+    document = F.try_parse_json(F.col("value"))
+    features = (spark.read.option("recursiveFileLookup", "true").text(path, wholetext=True)
+                .select(F.col("_metadata.file_path").alias("file"), document.alias("_d"))
+                .select("file", F.try_variant_get("_d", "$.crs.properties.name", "string").alias("crs"),
+                        F.explode(F.try_variant_get("_d", "$.features", "array<variant>")).alias("_f"))
+                .select("file", "crs", F.try_variant_get("_f", "$.properties", "map<string,variant>").alias("_p"),
+                        F.try_variant_get("_f", "$.geometry", "variant").alias("_g")))
+    # One row per coordinate system comes back.
+    has_key = F.coalesce(F.map_contains_key("_p", key), F.lit(False))
+    systems = (features.groupBy("file", "crs").agg(F.max(has_key).alias("keyed"))
+               .groupBy("crs").agg(F.min("keyed").alias("keyed"), F.min_by("file", "keyed").alias("file")).collect())
+    shapes = [F.lit(None)]
+    for system in systems:
+        if not system["keyed"]:
+            raise ValueError(f"building file {system['file']} lacks key column {key!r}")
+        epsg = crs_code(system["crs"]) if system["crs"] else 4326
+        if epsg not in SOURCE_STAGES:
+            raise ValueError(f"{system['file']} is in EPSG:{epsg}; only {', '.join(map(str, SOURCE_STAGES))} can be converted")
+        shapes.append(F.when(F.col("crs").eqNullSafe(F.lit(system["crs"])), reproject_parts(F.col("_parts"), epsg)))
+    return features.select(
+        "crs", key_text(F.col("_p")[key]).alias(key), number_value(F.col("_p")["HEIGHT"]).alias("HEIGHT"),
+        number_value(F.col("_p")["POP"]).alias("POP"),
+        F.try_variant_get("_g", "$.type", "string").alias("geometry_type"), coordinates_parts(F.col("_g")).alias("_parts"),
+    ).select(f"`{key}`", "HEIGHT", "POP", "geometry_type", F.coalesce(*shapes).alias("parts"))
 
 
 def read_feature_collection(spark: SparkSession, path: str) -> DataFrame:
