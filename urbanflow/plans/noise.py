@@ -182,7 +182,7 @@ def noise_layer_of_building_files(readings: DataFrame, buildings_path: str, key:
     """
     shapes = readers.scan_building_files(readings.sparkSession, buildings_path, key)
     vertices = all_vertices(F.col("parts"))
-    xs, ys = (F.transform(vertices, lambda v, axis=axis: v[axis]) for axis in ("x", "y"))
+    xs, ys = F.transform(vertices, lambda v: v["x"]), F.transform(vertices, lambda v: v["y"])
     ends = dict(zip(BOUNDS, (F.array_min(xs), F.array_min(ys), F.array_max(xs), F.array_max(ys))))
     chosen = F.struct("HEIGHT", "POP", *[c.alias(name) for name, c in ends.items()],
                       F.col("parts").isNotNull().alias("has_geometry"), "geometry_type", "parts")
