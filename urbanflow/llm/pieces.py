@@ -4,7 +4,9 @@ A text's characters are merged pair by pair.  An agenda holds all adjacent
 pairs whose union is in the vocabulary; the pair with the best score, and of
 equal ones the leftmost, is merged first, and its new neighbours join the
 agenda.  No piece goes on from a letter into the next blank, so words are
-encoded one by one, and words seen before are looked up.
+encoded one by one, and words seen before are looked up.  The agendas of many
+short words are the rows of a matrix and are worked off together; a long word
+has a heap of its own.
 
 Each batch's new words are also encoded by the sentencepiece library; a
 difference stops the job instead of giving wrong numbers.
@@ -15,6 +17,7 @@ from __future__ import annotations
 import codecs
 import heapq
 import re
+import sys
 from array import array
 from collections.abc import Iterable, Iterator
 
@@ -31,6 +34,8 @@ _CHUNK = re.compile(f"{BLANK}*[^{BLANK}]+|{BLANK}+")
 #: A worker forgets the words it has seen when they are this many.
 MEMORY = 600_000
 WORDS_AT_ONCE = 200_000
+#: Words with more characters than this are merged one by one.
+SHORT = 48
 
 
 def _each_bad_byte(error: UnicodeDecodeError) -> tuple[str, int]:
@@ -70,12 +75,91 @@ class PieceModel:
                 self.ids[piece], self.rank[piece] = i, -library.get_score(i)
                 self.bytes_of.append(piece.replace(BLANK, " ").encode())
         self.silent = np.array([not b for b in self.bytes_of])
+        self._tabulate()
         if any(BLANK in p.lstrip(BLANK) for p in self.ids):
             raise ValueError("pieces of this vocabulary go on across blanks")
         if library.encode("a  b ", out_type=str, add_bos=False)[0][0] != BLANK:
             raise ValueError("this vocabulary doesn't put a blank before a text")
         self.seen: dict[str, bytes] = {}
 
+    def _tabulate(self) -> None:
+        """Tables for merging many words at once: ids of characters, and of the unions of two symbols.
+
+        A character that is no piece has a negative id, from which ``~`` makes its code point.
+        """
+        size, pairs = len(self.bytes_of), {}
+        self.id_of_character = ~np.arange(sys.maxunicode + 1, dtype=np.int32)
+        for piece, i in self.ids.items():
+            if len(piece) == 1:
+                self.id_of_character[ord(piece)] = i
+        characters = {c for piece in self.ids for c in piece}
+        id_of = {**{c: int(self.id_of_character[ord(c)]) for c in characters}, **self.ids}
+        for piece, union in self.ids.items():
+            for cut in range(1, len(piece)):
+                left, right = id_of.get(piece[:cut]), id_of.get(piece[cut:])
+                if left is not None and right is not None:
+                    pairs[(left << 32) + right] = union
+        keys = np.array([*pairs, np.iinfo(np.int64).max], np.int64)
+        order = np.argsort(keys)
+        # The id ``size`` stands for pairs without a union; it ranks behind all others.
+        self.pair_keys, self.pair_unions = keys[order], np.array([*pairs.values(), size], np.int32)[order]
+        self.rank_of = np.full(size + 1, np.inf)
+        for piece, i in self.ids.items():
+            self.rank_of[i] = self.rank[piece]
+
+    def _unions(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        keys = (left.astype(np.int64) << 32) + right
+        at = np.searchsorted(self.pair_keys, keys)
+        return np.where(self.pair_keys[at] == keys, self.pair_unions[at], len(self.bytes_of))
+
+    def _merge_together(self, letters: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Places of words and their ids, a row for each.  ``letters`` has the ids of all words' characters.
+
+        Each turn merges the best pair of every row, so all rows get shorter by
+        one; words of that length join them, and rows without a pair leave.
+        """
+        starts = np.cumsum(sizes) - sizes
+        places, symbols, unions = np.empty(0, np.int64), None, None
+        for width in range(sizes.max(initial=0), 0, -1):
+            joining = np.flatnonzero(sizes == width)
+            fresh = letters[starts[joining, None] + np.arange(width)]
+            pairs = self._unions(fresh[:, :-1], fresh[:, 1:])
+            places = np.concatenate((places, joining))
+            symbols = fresh if symbols is None else np.concatenate((symbols, fresh))
+            unions = pairs if unions is None else np.concatenate((unions, pairs))
+            if width == 1:
+                yield places, symbols
+                return
+            best = self.rank_of[unions].argmin(axis=1)  # of equal ones the leftmost
+            union = unions[np.arange(len(best)), best]
+            live = union < len(self.bytes_of)
+            yield places[~live], symbols[~live]
+            places, best, union = places[live], best[live], union[live]
+            rows, columns = np.arange(len(best)), np.arange(width)
+            symbols = symbols[live][columns != best[:, None] + 1].reshape(len(rows), width - 1)
+            unions = unions[live][columns[:-1] != best[:, None]].reshape(len(rows), width - 2)
+            symbols[rows, best] = union
+            for shift in (0, 1):  # the pairs that begin and end with the union
+                some = rows[(best >= shift) & (best - shift < width - 2)]
+                at = best[some] - shift
+                unions[some, at] = self._unions(symbols[some, at], symbols[some, at + 1])
+
+    def merge_all(self, chunks: list[str]) -> list[bytes]:
+        """Ids of each chunk, four bytes each; see ``merge``."""
+        found = [b""] * len(chunks)
+        sizes = np.fromiter(map(len, chunks), np.int64, len(chunks))
+        short = np.flatnonzero((sizes > 0) & (sizes <= SHORT))
+        text = "".join([chunks[i] for i in short.tolist()])
+        letters = self.id_of_character[np.frombuffer(text.encode("utf-32-le"), np.uint32)]
+        for places, ids in self._merge_together(letters, sizes[short]):
+            data, width = ids.astype(np.int32).tobytes(), 4 * ids.shape[1]
+            for k, i in enumerate(short[places].tolist()):
+                found[i] = data[k * width:(k + 1) * width]
+            strange = np.flatnonzero((ids < 0).any(axis=1))
+            for i, row in zip(short[places[strange]].tolist(), ids[strange].tolist()):
+                found[i] = array("i", [x for s in row for x in ([s] if s >= 0 else self._spelled(chr(~s)))]).tobytes()
+        return [f or array("i", self.merge(c)).tobytes() for f, c in zip(found, chunks)]
+
     def merge(self, chunk: str) -> list[int]:
         """Ids of a run of blanks and the word after it."""
         rank, pop, push = self.rank.get, heapq.heappop, heapq.heappush
@@ -104,21 +188,25 @@ class PieceModel:
         ids: list[int] = []
         for s in filter(None, symbols):
             known = self.ids.get(s)
-            ids += [known] if known is not None else [self.byte_ids[b] for b in s.encode()]
+            ids += [known] if known is not None else self._spelled(s)
         return ids
 
+    def _spelled(self, character: str) -> list[int]:
+        return [self.byte_ids[b] for b in character.encode()]
+
     def _learn(self, words: set[str]) -> None:
         """Encode words that weren't seen yet; a word comes without its first blank."""
-        if len(self.seen) + len(words) > MEMORY:
-            self.seen.clear()
         new = [w for w in words if w not in self.seen]
-        found = [self.merge(BLANK + w) for w in new]
+        if len(self.seen) + len(new) > MEMORY:
+            self.seen.clear()
+            new = list(words)
+        found = self.merge_all([BLANK + w for w in new])
         if self.checked:
             given = self.library.encode([w.replace(BLANK, " ") for w in new], num_threads=1)
             for word, ids, theirs in zip(new, found, given):
-                if ids != theirs and word:  # the library leaves out the blank before an empty text
-                    raise ValueError(f"the library encodes {word!r} as {theirs}, not {ids}")
-        self.seen.update((w, array("i", ids).tobytes()) for w, ids in zip(new, found))
+                if ids != array("i", theirs).tobytes() and word:  # the library leaves out the blank before an empty text
+                    raise ValueError(f"the library encodes {word!r} as {theirs}, not {array('i', ids).tolist()}")
+        self.seen.update(zip(new, found))
 
     @staticmethod
     def _words(text: str) -> list[str]:
