@@ -18,6 +18,7 @@ import heapq
 from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import repeat
 from math import log10
 
 import numpy as np
@@ -41,7 +42,7 @@ LANES = 384
 WORDS_AT_ONCE = 4_000_000
 #: A task sends its counts on when it holds this many words.
 COUNTS_AT_ONCE = 400_000
-LEARNING_RATE = 0.004
+LEARNING_RATE = 0.01
 
 
 def tokens(text: str | None) -> list[bytes]:
@@ -114,8 +115,18 @@ def read_vocabulary(counts: DataFrame, common: int = COMMON_WORDS, known: int =
     return Vocabulary(found, len(first), total, distinct, sum(first))
 
 
+def squashed(x: np.ndarray) -> np.ndarray:
+    """x / (1 + |x|), between -1 and 1 like the hyperbolic tangent, at a fraction of its cost."""
+    below = np.abs(x)
+    below += 1
+    return np.divide(x, below, out=below)
+
+
 class Network:
-    """A gated recurrent unit over places 0 to ``size - 1`` with a class-factored softmax."""
+    """A gated recurrent unit over places 0 to ``size - 1`` with a class-factored softmax.
+
+    Gates go from 0 to 1 and states from -1 to 1 by ``squashed``.
+    """
 
     def __init__(self, frequencies: np.ndarray, seed: int = 1) -> None:
         self.size = size = len(frequencies)
@@ -148,18 +159,16 @@ class Network:
         """
         w, h, steps = self.weights, HIDDEN, []
         given = w["inputs"][before].transpose(0, 2, 1).copy()
-        given[:, :2 * h] *= 0.5  # the logistic function is a stretched hyperbolic tangent
         turned = w["states"].T.copy()
-        turned[:2 * h] *= 0.5
         out = np.empty((len(before), h, before.shape[1]), np.float32)
         for t in range(len(before)):
             old = state * fresh[t]
             inner = turned @ old
-            gates = np.tanh(given[t, :2 * h] + inner[:2 * h])
+            gates = squashed(given[t, :2 * h] + inner[:2 * h])
             gates += 1
             gates *= 0.5
             keep, reset = gates[:h], gates[h:]
-            new = np.tanh(given[t, 2 * h:] + reset * inner[2 * h:])
+            new = squashed(given[t, 2 * h:] + reset * inner[2 * h:])
             state = out[t] = new + keep * (old - new)
             steps.append((old, inner[2 * h:], gates, new))
         return out, steps
@@ -207,11 +216,13 @@ class Network:
         for t in range(len(before) - 1, -1, -1):
             old, inner, gates, new = steps[t]
             keep, reset = gates[:h], gates[h:]
+            slopes = np.minimum(gates, 1 - gates)
+            slopes *= 2 * slopes
             error = back[t] + carried
-            raw = error * (1 - keep) * (1 - new * new)
+            raw = error * (1 - keep) * (1 - np.abs(new)) ** 2
             by_input[t, 2 * h:] = raw
-            by_input[t, :h] = error * (old - new) * keep * (1 - keep)
-            by_input[t, h:2 * h] = raw * inner * reset * (1 - reset)
+            by_input[t, :h] = error * (old - new) * slopes[:h]
+            by_input[t, h:2 * h] = raw * inner * slopes[h:]
             by_inner[t, :2 * h] = by_input[t, :2 * h]
             by_inner[t, 2 * h:] = raw * reset
             carried = (error * keep + u @ by_inner[t]) * fresh[t]
@@ -308,22 +319,25 @@ def _encode(vocabulary: Broadcast) -> Callable[[str], Column]:
 
     @F.arrow_udf(kind)
     def encode(texts: pa.Array) -> pa.Array:
-        own, rows = vocabulary.value, []
+        own, rows, rare_words, times, bounds = vocabulary.value, [], [], [], [0]
         find = own.place.get
         for t in texts:
             words = tokens(t.as_py())
-            at = np.array([find(w, 0) for w in words], np.int64)
+            at = np.fromiter(map(find, words, repeat(0)), np.int32, len(words))
             places = np.where(at > own.known, 0, at)
-            logs, rare = own.log_count[at], Counter(words[i] for i in np.flatnonzero(at == 0).tolist())
-            rows.append({
-                "places": places.astype(np.uint16).tobytes(), "n_tokens": len(words),
-                "n_common": int((at > 0).sum()), "common": float(logs.sum()),
-                "rest": float(logs[places == 0].sum()), "n_rest": int((places == 0).sum()),
-                "rare": [{"word": w, "times": n} for w, n in rare.items()]})
-        return pa.array(rows, pa.struct([
-            ("places", pa.binary()), ("n_tokens", pa.int64()), ("n_common", pa.int64()), ("common", pa.float64()),
-            ("rest", pa.float64()), ("n_rest", pa.int64()),
-            ("rare", pa.list_(pa.struct([("word", pa.binary()), ("times", pa.int64())])))]))
+            logs, rare = own.log_count[at], Counter([words[i] for i in np.flatnonzero(at == 0).tolist()])
+            rare_words += rare.keys()
+            times += rare.values()
+            bounds.append(len(times))
+            rows.append((places.astype(np.uint16).tobytes(), len(words), int((at > 0).sum()), float(logs.sum()),
+                         float(logs[places == 0].sum()), int((places == 0).sum())))
+        kinds = pa.binary(), pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.int64()
+        columns = [pa.array([row[i] for row in rows], kind) for i, kind in enumerate(kinds)]
+        words_of_rows = pa.StructArray.from_arrays(
+            [pa.array(rare_words, pa.binary()), pa.array(times, pa.int64())], ["word", "times"])
+        return pa.StructArray.from_arrays(
+            [*columns, pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), words_of_rows)],
+            ["places", "n_tokens", "n_common", "common", "rest", "n_rest", "rare"])
 
     return encode
 
