@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from urbanflow.functions.style import color_ramp
-from urbanflow.operators import geometry, intervals, noise, traffic
+from urbanflow.operators import geometry, intervals, layer_props, noise, traffic
 from urbanflow.sources.tables import TABLE_SCHEMAS
 
 T = [dt.datetime(2025, 3, 24, 6, 0) + dt.timedelta(minutes=5 * i) for i in range(5)]
@@ -250,3 +250,12 @@ def test_scrub_non_finite_at_any_depth(spark):
     assert row["x"] is None and row["xs"] == [1.0, None]
     assert row["m"] == {"a": None, "b": 2.0} and tuple(row["s"]) == (3.0, None)
     assert row["k"] == 1
+
+
+def test_a_property_given_twice_counts_once_and_text_after_the_object_does_not_parse(spark):
+    """The props are made up for the test."""
+    props = ['{"a": 1, "b": 2, "a": 3}', '{"a": 5, "a": "x"}', '{"a": 1} trailing', '{"b": NaN} \n', "", None]
+    rows = spark.createDataFrame([(p,) for p in props], "props string")
+    assert [tuple(r) for r in layer_props.numeric_variables(rows).collect()] == [("a", 1), ("b", 2)]
+    assert sorted((r.variable, r.value) for r in layer_props.numeric_entries(rows, []).where("value > 0").collect()) == [
+        ("a", 3.0), ("b", 2.0)]

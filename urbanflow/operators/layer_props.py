@@ -39,10 +39,17 @@ def _is_numeric(v: Column) -> Column:
 def numeric_entries(df: DataFrame, keys: list[str]) -> DataFrame:
     """One row per (feature, numeric or boolean property): keys, ``variable``, ``value`` (double).
 
-    ``value`` is null for NaN and infinities; booleans are 1 and 0.
+    ``value`` is null for NaN and infinities; booleans are 1 and 0.  Text that
+    goes on after the object's last brace does not parse.  Of a name given twice in
+    one feature the last value counts.
     """
-    exploded = (parsed_props(df).where(F.col("_props").isNotNull())
-                .select(*keys, F.explode("_props").alias("variable", "_v")))
+    names, entries = F.map_keys("_props"), F.map_entries("_props")
+    last_of_each = F.filter(entries, lambda e, i: ~F.array_contains(
+        F.slice(names, i + 2, F.size(names)), e["key"]))
+    exploded = (parsed_props(df.where(F.col("props").rlike(r"\}\s*\z"))).where(F.col("_props").isNotNull())
+                .select(*keys, F.explode(F.when(F.size(F.array_distinct(names)) < F.size(names), last_of_each)
+                                         .otherwise(entries)).alias("_e"))
+                .select(*keys, F.col("_e.key").alias("variable"), F.col("_e.value").alias("_v")))
     numeric = exploded.where(~F.col("variable").isin(*NON_VARIABLES) & _is_numeric(F.col("_v")))
     is_bool = F.schema_of_variant(F.col("_v")) == "BOOLEAN"
     value = F.when(is_bool, F.try_variant_get("_v", "$", "boolean").cast("double")).otherwise(
