@@ -25,15 +25,15 @@ def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near copies: the one with the smallest doc_id.
 
-    Rows that repeat a doc_id within a group are copies too and leave one row.
-    Documents without a doc_id stay only if their group has no other.
+    Rows are told apart by a number of their own, so different texts that share
+    a doc_id or have none all stay.  A document without a doc_id stands for its
+    group only if no other has one.
     """
-    found = simhash.near_duplicates(docs, "doc_id", "text", shingle=3, radius=3)
-    kept = found.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("doc_id").agg(
-        F.count(F.lit(1)).alias("rows")).checkpoint()
-    chosen = docs.join(kept.select(F.col("doc_id").alias("_kept")),
-                       docs.doc_id.eqNullSafe(F.col("_kept")), "left_semi")
-    return chosen if kept.where("rows > 1").isEmpty() else chosen.dropDuplicates(["doc_id"])
+    numbered = docs.withColumn("_row", F.monotonically_increasing_id()).checkpoint()
+    place = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    found = simhash.near_duplicates(numbered.select(place.alias("place"), "text"), "place", "text", shingle=3, radius=3)
+    first = found.where("place = component_id").select("place._row")
+    return numbered.join(first, "_row", "left_semi").select(*docs.columns)
 
 
 def benchmark_decontamination(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
