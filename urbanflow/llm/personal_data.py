@@ -88,7 +88,7 @@ def votes(text: str, kind: str, start: int, end: int) -> tuple[int, int, int]:
     digits, words = _digits(span), re.findall(r"[^\W\d_]+", span.lower())
     if kind == "likely_card":
         form = 1 if luhn(digits) else -1
-        listed = 1 if digits[0] in "3456" else -1
+        listed = 1 if form > 0 and digits[0] in "3456" else -1  # issuers give out no number that fails the check
     elif kind == "likely_phone":
         form = 1 if span[0] in "+(" or "(" in span else 0
         listed = -1 if digits[-10] in "01" else 1  # area codes don't start so
@@ -185,7 +185,7 @@ def personal_signatures(spans: DataFrame) -> list[str]:
         curve = (x * (weight * p * (1 - p))[:, None]).T @ x + 1e-3 * np.eye(len(slopes))
         slopes += np.clip(np.linalg.solve(curve, gradient), -2, 2)
     chosen = 1 / (1 + np.exp(-x @ slopes)) >= 0.5
-    return [s for s, yes, said in zip(signatures, chosen, ballots) if yes and said.sum() > 0]
+    return [s for s, yes in zip(signatures, chosen) if yes]
 
 
 def with_personal_data(found: DataFrame) -> DataFrame:
