@@ -1,9 +1,10 @@
 """Scoring documents with a gated recurrent language model that is trained on the corpus itself.
 
-The model knows the commonest words; all other words share one place in its
-vocabulary and are told apart by how often they occur.  The next word's
-probability is the probability of its class times that of the word within the
-class, so neither softmax is long.  Documents run side by side in lanes, and a
+The model knows every word that training texts hold often enough to learn from,
+so its vocabulary grows with the corpus; rarer words share one place in it and
+are told apart by how often they occur.  The next word's probability is the
+probability of its class times that of the word within the class, so neither
+softmax is long.  Documents run side by side in lanes, and a
 lane's state is carried from one window of words to the next until its document
 ends: training cuts gradients at windows, scores are those of whole documents.
 
@@ -14,6 +15,7 @@ training document is used once.
 
 from __future__ import annotations
 
+import copy
 import heapq
 from collections import Counter
 from collections.abc import Callable, Iterator
@@ -31,18 +33,20 @@ from urbanflow.llm.shipping import share
 
 END = b"\n"  # no word holds white space
 HIDDEN = 16
-#: Words that the network tells apart.
-KNOWN_WORDS = 2000
-#: Words whose counts are broadcast; the others' counts are joined.
+#: The network tells apart all words that occur so often in training.
+KNOWN_COUNT = 20
+#: Words whose counts are broadcast, or all that the network knows if those are more; the others' counts are joined.
 COMMON_WORDS = 200_000
 ROUNDS = 3
 WINDOW = 24
 LANES = 384
-#: A task holds about this many words of documents at once, two bytes each, or one longer document.
+#: A task holds about this many words of documents at once, four bytes each, or one longer document.
 WORDS_AT_ONCE = 4_000_000
 #: A task sends its counts on when it holds this many words.
 COUNTS_AT_ONCE = 400_000
 LEARNING_RATE = 0.01
+#: Tasks' weights are averaged in blocks of so many.
+WEIGHTS_AT_ONCE = 65_536
 
 
 def tokens(text: str | None) -> list[bytes]:
@@ -108,10 +112,11 @@ def most_common(counts: DataFrame, most: int) -> DataFrame:
     return counts.where(F.lit(False) if least is None else F.col("n") >= least)
 
 
-def read_vocabulary(counts: DataFrame, common: int = COMMON_WORDS, known: int = KNOWN_WORDS) -> Vocabulary:
+def read_vocabulary(counts: DataFrame, common: int = COMMON_WORDS, least: int = KNOWN_COUNT) -> Vocabulary:
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    found = {bytes(w): n for w, n in most_common(counts, common).collect()}
-    first = sorted(found.values(), reverse=True)[:known]
+    known = counts.where(F.col("n") >= least)
+    found = {bytes(w): n for w, n in (known if known.count() > common else most_common(counts, common)).collect()}
+    first = [n for n in found.values() if n >= least]
     return Vocabulary(found, len(first), total, distinct, sum(first))
 
 
@@ -130,16 +135,17 @@ class Network:
 
     def __init__(self, frequencies: np.ndarray, seed: int = 1) -> None:
         self.size = size = len(frequencies)
-        # Classes of about equal size; place 0, all rare words, is a class of its own.
-        side = max(1, round((size - 1) ** 0.5))
-        self.class_of = np.concatenate(([0], 1 + np.arange(size - 1) // side)).astype(np.int64)
+        share_of = (frequencies + 0.5) / (frequencies + 0.5).sum()
+        # Equal sums of square roots of shares make the two softmaxes shortest on average: common words get small
+        # classes.  Place 0, all rare words, is a class of its own.
+        roots = np.cumsum(np.sqrt(share_of[1:])).astype(np.int64)
+        self.class_of = np.concatenate(([0], 1 + np.unique(roots, return_inverse=True)[1])).astype(np.int64)
         self.first = np.searchsorted(self.class_of, np.arange(self.class_of[-1] + 2))
         random = np.random.default_rng(seed)
-        share_of = (frequencies + 0.5) / (frequencies + 0.5).sum()
         classes = np.add.reduceat(share_of, self.first[:-1])
         small = lambda *shape: random.normal(0, 0.1, shape).astype(np.float32)
         self.weights = {
-            "inputs": small(size, 3 * HIDDEN), "states": small(HIDDEN, 3 * HIDDEN),
+            "inputs": small(size, HIDDEN), "turns": 2.5 * small(HIDDEN, 3 * HIDDEN), "states": small(HIDDEN, 3 * HIDDEN),
             "classes": small(HIDDEN, len(classes)), "class_bias": np.log(classes).astype(np.float32),
             "words": small(size, HIDDEN), "word_bias": np.log(share_of / classes[self.class_of]).astype(np.float32)}
 
@@ -158,7 +164,7 @@ class Network:
         ``before`` has the last words' places, ``fresh`` is 0 where a document starts.
         """
         w, h, steps = self.weights, HIDDEN, []
-        given = w["inputs"][before].transpose(0, 2, 1).copy()
+        given = (w["inputs"][before] @ w["turns"]).transpose(0, 2, 1).copy()
         turned = w["states"].T.copy()
         out = np.empty((len(before), h, before.shape[1]), np.float32)
         for t in range(len(before)):
@@ -231,8 +237,8 @@ class Network:
         flat, rows = before.ravel(), by_input.transpose(0, 2, 1).reshape(-1, 3 * h)
         order = np.argsort(flat, kind="stable")
         starts = np.flatnonzero(np.diff(flat[order], prepend=-1))
-        grads["inputs"] = np.zeros_like(self.weights["inputs"])
-        grads["inputs"][flat[order][starts]] = np.add.reduceat(rows[order], starts)
+        grads["turns"] = self.weights["inputs"][flat].T @ rows
+        grads["inputs"] = flat[order][starts], np.add.reduceat((rows @ self.weights["turns"].T)[order], starts)
 
 
 def in_lanes(docs: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -282,7 +288,10 @@ def pass_over(network: Network, docs: list[np.ndarray], learn: Adam | None = Non
 
 
 class Adam:
-    """Steps of a size that adapts to each weight."""
+    """Steps of a size that adapts to each weight.
+
+    A gradient is an array like the weights, or the rows that it changes and their gradients.
+    """
 
     def __init__(self, rate: float = LEARNING_RATE) -> None:
         self.rate, self.time, self.mean, self.square = rate, 0, {}, {}
@@ -291,10 +300,13 @@ class Adam:
         self.time += 1
         rate = self.rate * (1 - 0.99 ** self.time) ** 0.5 / (1 - 0.9 ** self.time)
         for name, g in grads.items():
+            rows, g = g if isinstance(g, tuple) else (slice(None), g)
+            if name not in self.mean:
+                self.mean[name], self.square[name] = np.zeros_like(weights[name]), np.zeros_like(weights[name])
             g = g / np.float32(count)
-            mean = self.mean[name] = 0.9 * self.mean.get(name, 0) + 0.1 * g
-            square = self.square[name] = 0.99 * self.square.get(name, 0) + 0.01 * g * g
-            weights[name] += np.float32(rate) * mean / (np.sqrt(square) + 1e-7)
+            mean = self.mean[name][rows] = 0.9 * self.mean[name][rows] + 0.1 * g
+            square = self.square[name][rows] = 0.99 * self.square[name][rows] + 0.01 * g * g
+            weights[name][rows] += np.float32(rate) * mean / (np.sqrt(square) + 1e-7)
 
 
 def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list[np.ndarray]]]:
@@ -303,7 +315,7 @@ def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list[np.n
     for batch in batches:
         for key, places in zip(batch.column(0).to_pylist(), batch.column(1)):
             keys.append(key)
-            docs.append(np.frombuffer(places.as_buffer(), np.uint16))
+            docs.append(np.frombuffer(places.as_buffer(), np.uint32))
             size += len(docs[-1])
             if size > WORDS_AT_ONCE:
                 yield keys, docs
@@ -329,7 +341,7 @@ def _encode(vocabulary: Broadcast) -> Callable[[str], Column]:
             rare_words += rare.keys()
             times += rare.values()
             bounds.append(len(times))
-            rows.append((places.astype(np.uint16).tobytes(), len(words), int((at > 0).sum()), float(logs.sum()),
+            rows.append((places.astype(np.uint32).tobytes(), len(words), int((at > 0).sum()), float(logs.sum()),
                          float(logs[places == 0].sum()), int((places == 0).sum())))
         kinds = pa.binary(), pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.int64()
         columns = [pa.array([row[i] for row in rows], kind) for i, kind in enumerate(kinds)]
@@ -352,22 +364,28 @@ def train(encoded: DataFrame, network: Network) -> Network:
             own, steps, seen = None, Adam(), 0
             for _, docs in _groups(batches):
                 if own is None:
-                    own = Network(np.ones(shared.value.size))
-                    own.unpack(shared.value.packed())
+                    own = copy.deepcopy(shared.value)
                 pass_over(own, docs, steps)
                 seen += sum(map(len, docs))
             if own is not None:
-                yield pa.RecordBatch.from_arrays([pa.array([own.packed().tobytes()], pa.binary()),
-                                                  pa.array([seen], pa.int64())], ["weights", "words"])
+                flat = own.packed()
+                for start in range(0, len(flat), WEIGHTS_AT_ONCE):
+                    block = flat[start:start + WEIGHTS_AT_ONCE].tobytes()
+                    yield pa.RecordBatch.from_arrays([pa.array([start]), pa.array([block], pa.binary()),
+                                                      pa.array([seen], pa.int64())], ["start", "weights", "words"])
+
+        def average(copies: pa.Table) -> pa.Table:
+            words = copies["words"].to_pylist()
+            total = sum(np.frombuffer(w.as_buffer(), np.float32).astype(np.float64) * n
+                        for w, n in zip(copies["weights"], words))
+            mean = (total / sum(words)).astype(np.float32).tobytes()
+            return pa.table({"start": copies["start"][:1], "weights": pa.array([mean], pa.binary())})
 
         mine = encoded.where(F.pmod(F.xxhash64("row"), F.lit(ROUNDS)) == turn)
-        copies = mine.mapInArrow(learn, "weights binary, words long").rdd.map(
-            lambda r: (np.frombuffer(r[0], np.float32).astype(np.float64) * r[1], r[1]))
-        nothing = (np.zeros(network.packed().size), 0)
-        total, words = copies.treeAggregate(nothing, lambda a, b: (a[0] + b[0], a[1] + b[1]),
-                                            lambda a, b: (a[0] + b[0], a[1] + b[1]))
-        if words:
-            network.unpack(total / words)
+        blocks = (mine.mapInArrow(learn, "start long, weights binary, words long")
+                  .groupBy("start").applyInArrow(average, "start long, weights binary").collect())
+        if blocks:
+            network.unpack(np.concatenate([np.frombuffer(w, np.float32) for _, w in sorted(blocks)]))
     return network
 
 
