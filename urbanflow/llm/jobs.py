@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from urbanflow.llm import decontaminate, language_model, personal_data, pieces, quality, repeats, secrets, sharding, simhash
+from urbanflow.llm import (alignment, decontaminate, language_model, personal_data, pieces, quality, repeats, secrets, sharding,
+                           simhash, vector_links)
 from urbanflow.operators.parallel import spread
 from urbanflow.sources.tables import table_path
 
@@ -76,8 +77,12 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
         F.array_max(F.transform(spans, lambda s: s["cost"])).alias("highest_guess_cost"))
 
 
+def tokenizer_path(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def piece_model_path() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return tokenizer_path("piece_bpe_32k.model")
 
 
 def document_pieces(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
@@ -112,3 +117,19 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     docs = spread(documents(spark, folder).select("doc_id", "text"))
     return repeats.without_repeats(docs, length=400).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def linked_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's links to vectors with its label and a cosine of 0.98 or more; one vector of each group is kept."""
+    vectors = spark.read.parquet(table_path(folder, "embeddings"))
+    return vector_links.linked_vectors(vectors, least_cosine=0.98).withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and of a piece vocabulary cover each document, and how usual their links are."""
+    with open(tokenizer_path("byte_bpe_50k.json"), encoding="utf-8") as file:
+        byte_level = file.read()
+    with open(piece_model_path(), "rb") as file:
+        tokenizers = alignment.TokenPair(byte_level, file.read())
+    docs = spread(documents(spark, folder).select("doc_id", "text"))
+    return alignment.with_link_counts(alignment.aligned(docs, tokenizers))
