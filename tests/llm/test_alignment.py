@@ -36,6 +36,13 @@ def groups_of(own: alignment.TokenPair, text: str) -> list[tuple[list[int], list
     return found
 
 
+def linked(fragment: alignment.Fragment) -> Counter:
+    found = Counter()
+    for pair, times in zip(memoryview(fragment.links).cast("q"), memoryview(fragment.times).cast("q")):
+        found[pair] += times
+    return found
+
+
 def written(groups: list) -> str:
     return ";".join(f"{','.join(map(str, a))}|{','.join(map(str, b))}" for a, b in groups)
 
@@ -52,12 +59,12 @@ def test_fragments_of_any_ranges_join_to_the_whole(tokenizers, size):
         whole = alignment.join(alignment.EMPTY._replace(cut=True), parts[0])
         assert whole.groups == written(want) and not any(whole.tail)
         links = Counter((x << 32) + y for a, b in want for x in a for y in b)
-        assert dict(zip(whole.links.tolist(), whole.times.tolist())) == links
+        assert linked(whole) == links
 
 
 def test_joining_is_associative(tokenizers):
     parts = [tokenizers.range_fragment(*r) for r in alignment._ranges("internationalisation of antidisestablishmentarianism", 3)]
-    plain = lambda f: (f.head, f.tail, f.cut, f.counts, f.groups, f.links.tolist(), f.times.tolist())
+    plain = lambda f: (f.head, f.tail, f.cut, f.counts, f.groups, f.links, f.times)
     for a, b, c in zip(parts, parts[1:], parts[2:]):
         assert plain(alignment.join(alignment.join(a, b), c)) == plain(alignment.join(a, alignment.join(b, c)))
 

@@ -18,6 +18,8 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+from array import array
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import reduce
 from typing import NamedTuple
@@ -36,7 +38,9 @@ BLANK = "▁"
 #: Bytes of a range, and how many neighbouring fragments are joined at a time.
 RANGE, NEIGHBOURS = 1 << 16, 16
 #: A worker forgets the words it has seen when they are this many.
-MEMORY = 200_000
+MEMORY = 150_000
+#: Words with more characters than this are aligned one by one.
+LONG_WORD = 200
 #: Links that are broadcast when links are looked up: the most frequent ones, 24 bytes each.  Others are joined.
 FREQUENT = 500_000
 
@@ -57,7 +61,8 @@ class Fragment(NamedTuple):
 
     Tokens are ``(ids of the first tokenizer, ids of the second)``.  ``cut`` tells whether a
     group ends or starts in the range; without it all tokens are in ``head``.  ``links`` holds
-    pairs of linked ids as one number each, ``times`` how often each occurs.
+    pairs of linked ids as one number each, and ``times`` how often each occurs: eight
+    bytes a number.  A pair may stand in several places.
     """
 
     head: tuple[list[int], list[int]]
@@ -66,30 +71,36 @@ class Fragment(NamedTuple):
     sound: bool
     counts: tuple[int, int, int]  # tokens of both and groups
     groups: str
-    links: np.ndarray
-    times: np.ndarray
+    links: bytes
+    times: bytes
 
 
-NOTHING = np.empty(0, np.int64)
-EMPTY = Fragment(([], []), ([], []), False, True, (0, 0, 0), "", NOTHING, NOTHING)
+OPEN = ([], [])
+ONE = (1).to_bytes(8, "little")
+EMPTY = Fragment(OPEN, OPEN, False, True, (0, 0, 0), "", b"", b"")
 
 
-def _group(a: list[int], b: list[int]) -> Fragment:
-    """One closed group."""
-    left, times_left = np.unique(np.array(a, np.int64), return_counts=True)
-    right, times_right = np.unique(np.array(b, np.int64), return_counts=True)
-    text = f"{','.join(map(str, a))}|{','.join(map(str, b))}"
-    return Fragment(([], []), ([], []), True, True, (len(a), len(b), 1), text,
-                    ((left[:, None] << 32) + right).ravel(), np.outer(times_left, times_right).ravel())
+def _closed(groups: list[tuple[list[int], list[int]]]) -> Fragment:
+    links, times, n_a, n_b = array("q"), array("q"), 0, 0
+    for a, b in groups:
+        n_a, n_b = n_a + len(a), n_b + len(b)
+        if len(a) * len(b) < 10_000:
+            pairs = [(x << 32) + y for x in a for y in b]
+            links.extend(pairs)
+            times.extend([1] * len(pairs))
+        else:  # so many tokens repeat
+            left, right = Counter(a).items(), Counter(b).items()
+            links.extend([(x << 32) + y for x, _ in left for y, _ in right])
+            times.extend([m * n for _, m in left for _, n in right])
+    text = ";".join([f"{','.join(map(str, a))}|{','.join(map(str, b))}" for a, b in groups])
+    return Fragment(OPEN, OPEN, True, True, (n_a, n_b, len(groups)), text, links.tobytes(), times.tobytes())
 
 
 def _sum(parts: list[Fragment]) -> Fragment:
     """Closed fragments next to each other."""
-    links, at = np.unique(np.concatenate([NOTHING, *[p.links for p in parts]]), return_inverse=True)
-    times = np.bincount(at, np.concatenate([NOTHING, *[p.times for p in parts]]), len(links)).astype(np.int64)
-    counts = tuple(map(sum, zip(EMPTY.counts, *[p.counts for p in parts])))
-    return Fragment(([], []), ([], []), True, all([p.sound for p in parts]), counts,
-                    ";".join([p.groups for p in parts if p.groups]), links, times)
+    _, _, _, sound, counts, groups, links, times = zip(EMPTY, *parts)
+    return Fragment(OPEN, OPEN, True, all(sound), tuple(map(sum, zip(*counts))), ";".join(filter(None, groups)),
+                    b"".join(links), b"".join(times))
 
 
 def join(left: Fragment, right: Fragment) -> Fragment:
@@ -103,7 +114,7 @@ def join(left: Fragment, right: Fragment) -> Fragment:
     if not right.cut:
         return left._replace(tail=both(left.tail, right.head), sound=sound)
     between = both(left.tail, right.head)
-    closed = [left, _group(*between), right] if any(between) else [left, right]
+    closed = [left, _closed([between]), right] if any(between) else [left, right]
     return _sum(closed)._replace(head=left.head, tail=right.tail, sound=sound)
 
 
@@ -130,10 +141,14 @@ class TokenPair:
         other = [b for b in range(256) if b not in plain]
         byte_of = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(other)}
         own = sorted(self.first.get_vocab().items(), key=lambda item: item[1])
-        self.bytes_first = {i: bytes(byte_of.get(c, 0) for c in token) for token, i in own}
+        if [i for _, i in own] != list(range(len(own))):
+            raise ValueError("the ids of the byte-level vocabulary have gaps")
+        self.bytes_first = [bytes(byte_of.get(c, 0) for c in token) for token, _ in own]
         self.bytes_second = [
             bytes([int(p[3:5], 16)]) if self.second.is_byte(i) else p.replace(BLANK, " ").encode()
             for i, p in enumerate(map(self.second.id_to_piece, range(self.second.get_piece_size())))]
+        self.sizes = [np.array([len(t) for t in texts]) for texts in (self.bytes_first, self.bytes_second)]
+        self.written = [f"{i}{sign}" for i in range(max(map(len, self.sizes))) for sign in ",|;"]
         self.blank = self.second.piece_to_id(BLANK)
         self.seen: dict[str, Fragment] = {}
 
@@ -148,7 +163,7 @@ class TokenPair:
         whole = (" " + word).encode()
         stop = len(whole) if stop is None else stop
         texts = [self.bytes_first[i] for i in a], [self.bytes_second[i] for i in b]
-        if any(b"".join(t) != whole for t in texts):
+        if b"".join(texts[0]) != whole or b"".join(texts[1]) != whole:
             return EMPTY._replace(cut=True, sound=False)
         groups, open_a, open_b = [], [], []
         i = j = end_a = end_b = 0
@@ -169,14 +184,62 @@ class TokenPair:
         if not groups:
             return EMPTY._replace(head=(open_a, open_b)) if start else EMPTY._replace(tail=(open_a, open_b), cut=True)
         head = groups.pop(0) if start else ([], [])
-        return _sum([_group(*g) for g in groups])._replace(head=head, tail=(open_a, open_b))
+        return _closed(groups)._replace(head=head, tail=(open_a, open_b))
 
     def learn(self, words: Iterable[str]) -> None:
         new = list({w for w in words if w not in self.seen})
         if len(self.seen) + len(new) > MEMORY:
             self.seen.clear()
             new = list(set(words))
-        self.seen.update((w, self.fragment(w, a, b)) for w, (a, b) in zip(new, self.tokens(new)))
+        long = [w for w in new if len(w) > LONG_WORD]
+        self.seen.update((w, self.fragment(w, a, b)) for w, (a, b) in zip(long, self.tokens(long)))
+        short = [w for w in new if len(w) <= LONG_WORD]
+        self._learn_together(short, list(self.tokens(short)))
+
+    def _learn_together(self, words: list[str], tokens: list[tuple[list[int], list[int]]]) -> None:
+        """Fragments of whole words, found for all of them at once."""
+        if not words:
+            return
+        ids = [[i for t in tokens for i in t[side]] for side in (0, 1)]
+        whole = "".join([" " + w for w in words]).encode()
+        if any(b"".join([table[i] for i in own]) != whole for own, table in zip(ids, (self.bytes_first, self.bytes_second))):
+            if len(words) == 1:
+                self.seen[words[0]] = EMPTY._replace(cut=True, sound=False)
+                return
+            half = len(words) // 2
+            self._learn_together(words[:half], tokens[:half])
+            self._learn_together(words[half:], tokens[half:])
+            return
+        a, b = (np.array(own, np.int64) for own in ids)
+        ends = [np.cumsum(sizes[own]) for sizes, own in zip(self.sizes, (a, b))]
+        common = np.intersect1d(*ends, assume_unique=True)
+        group_a, group_b = (np.searchsorted(common, e) for e in ends)
+        in_a, in_b = (np.bincount(g, minlength=len(common)) for g in (group_a, group_b))
+        upto_a, upto_b = np.cumsum(in_a), np.cumsum(in_b)
+
+        # A group's text: ids of the first tokenizer, then of the second; the last of each has a sign of its own.
+        order = np.empty(len(a) + len(b), np.int64)
+        at_a, at_b = np.arange(len(a)), np.arange(len(b))
+        order[at_a + (upto_b - in_b)[group_a]] = 3 * a + (at_a + 1 == upto_a[group_a])
+        order[at_b + upto_a[group_b]] = 3 * b + 2 * (at_b + 1 == upto_b[group_b])
+        texts = [self.written[i] for i in order.tolist()]
+
+        partners = in_b[group_a]  # each token of the first is linked to all of the second in its group
+        first = np.cumsum(partners) - partners
+        other = np.arange(partners.sum()) + np.repeat((upto_b - in_b)[group_a] - first, partners)
+        links = ((np.repeat(a, partners) << 32) + b[other]).tobytes()
+
+        sizes_a, sizes_b = (np.array([len(t[side]) for t in tokens]) for side in (0, 1))
+        end_a, end_b = np.cumsum(sizes_a), np.cumsum(sizes_b)
+        groups = np.diff(group_a[end_a - 1] + 1, prepend=0)
+        ends_links = 8 * (first + partners)[end_a - 1]
+        rows = zip(words, sizes_a.tolist(), sizes_b.tolist(), groups.tolist(), (end_a + end_b).tolist(), ends_links.tolist())
+        start = start_links = 0
+        for word, n_a, n_b, n, end, end_links in rows:
+            size = (end_links - start_links) // 8
+            self.seen[word] = Fragment(OPEN, OPEN, True, True, (n_a, n_b, n), "".join(texts[start:end])[:-1],
+                                       links[start_links:end_links], ONE * size)
+            start, start_links = end, end_links
 
     def range_fragment(self, text: str, start: int, stop: int) -> Fragment:
         """The fragment of the bytes from ``start`` to ``stop`` of a text that has a blank put before it.
@@ -212,14 +275,14 @@ def _ranges(text: str, size: int) -> Iterator[tuple[str, int, int]]:
         yield " ".join(words[first:last + 1]), int(a - starts[first]), int(b - starts[first])
 
 
-_RESULT = ("n_a long, n_b long, n_groups long, groups_sha256 string, a array<int>, b array<int>, times array<long>")
+_RESULT = ("n_a long, n_b long, n_groups long, groups_sha256 string, a array<int>, b array<int>, times array<int>")
 _FRAGMENT = ("row long, part long, head_a array<int>, head_b array<int>, tail_a array<int>, tail_b array<int>, cut boolean, "
-             "sound boolean, counts array<long>, groups string, links array<long>, times array<long>")
+             "sound boolean, counts array<long>, groups string, links binary, times binary")
 
 
 def _lists(values: list[np.ndarray], kind: pa.DataType) -> pa.Array:
     offsets = np.concatenate(([0], np.cumsum([len(v) for v in values]))).astype(np.int32)
-    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([NOTHING, *values])).cast(kind))
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.empty(0, np.int64), *values])).cast(kind))
 
 
 def _results(found: list[Fragment]) -> pa.StructArray:
@@ -227,24 +290,28 @@ def _results(found: list[Fragment]) -> pa.StructArray:
     found = [f if f.sound else EMPTY for f in found]
     counts = np.array([f.counts for f in found], np.int64).reshape(-1, 3)
     digests = [hashlib.sha256(f.groups.encode()).hexdigest() if f.groups else "" for f in found]
+    links, times = [], []
+    for f in found:
+        pairs, at = np.unique(np.frombuffer(f.links, np.int64), return_inverse=True)
+        links.append(pairs)
+        times.append(np.bincount(at, np.frombuffer(f.times, np.int64), len(pairs)).astype(np.int64))
     return pa.StructArray.from_arrays(
-        [*[pa.array(counts[:, i]) for i in range(3)], pa.array(digests, pa.string()),
-         _lists([f.links >> 32 for f in found], pa.int32()), _lists([f.links & 0xFFFFFFFF for f in found], pa.int32()),
-         _lists([f.times for f in found], pa.int64())],
+        [*[pa.array(counts[:, i]) for i in range(3)], pa.array(digests, pa.string()), _lists([x >> 32 for x in links], pa.int32()),
+         _lists([x & 0xFFFFFFFF for x in links], pa.int32()), _lists(times, pa.int32())],
         [c.split()[0] for c in _RESULT.split(", ")])
 
 
 def _fragment_rows(rows: list[tuple[int, int, Fragment]]) -> pa.RecordBatch:
     names = [c.split()[0] for c in _FRAGMENT.split(", ")]
-    ints, longs = pa.list_(pa.int32()), pa.list_(pa.int64())
-    kinds = [pa.int64(), pa.int64(), ints, ints, ints, ints, pa.bool_(), pa.bool_(), longs, pa.string(), longs, longs]
+    ints = pa.list_(pa.int32())
+    kinds = [pa.int64(), pa.int64(), ints, ints, ints, ints, pa.bool_(), pa.bool_(), pa.list_(pa.int64()), pa.string(), pa.binary(), pa.binary()]
     flat = [(row, part, *f.head, *f.tail, *f[2:]) for row, part, f in rows]
     return pa.RecordBatch.from_arrays([pa.array([r[i] for r in flat], kind) for i, kind in enumerate(kinds)], names)
 
 
 def _read_fragment(row: dict) -> Fragment:
     return Fragment((row["head_a"], row["head_b"]), (row["tail_a"], row["tail_b"]), row["cut"], row["sound"],
-                    tuple(row["counts"]), row["groups"], np.array(row["links"], np.int64), np.array(row["times"], np.int64))
+                    tuple(row["counts"]), row["groups"], row["links"], row["times"])
 
 
 def _long_texts(docs: DataFrame, tokenizers: TokenPair, size: int) -> DataFrame:
@@ -291,12 +358,12 @@ def aligned(docs: DataFrame, tokenizers: TokenPair, key: str = "doc_id", text: s
 
     @F.arrow_udf(f"struct<{_RESULT}>")
     def align(texts: pa.Array) -> pa.Array:
-        own, found = shared.value, []
-        for start in range(0, len(texts), 256):  # the words of so many texts fit in a worker's memory
+        own, found = shared.value, [_results([])]
+        for start in range(0, len(texts), 256):  # the words and groups of so many texts fit in a worker's memory
             some = [words_of(t) if t else [] for t in texts.slice(start, 256).to_pylist()]
             own.learn({w for words in some for w in words})
-            found += [_sum([own.seen[w] for w in words]) for words in some]
-        return _results(found)
+            found.append(_results([_sum([own.seen[w] for w in words]) for words in some]))
+        return pa.concat_arrays(found)
 
     short = rows.where(F.coalesce(~long, F.lit(True))).select("key", align("text").alias("r")).select("key", "r.*")
     numbered = rows.where(long).withColumn("row", F.monotonically_increasing_id()).checkpoint()
