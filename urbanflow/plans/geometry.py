@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from urbanflow.functions.wkb import decode_wkb
+from urbanflow.operators import boxes, nearby
 from urbanflow.operators import geometry as geo
 from urbanflow.operators import traffic
 from urbanflow.session import scratch_dir
 from urbanflow.sources import sinks
 from urbanflow.sources.tables import read_table
 
-LAYER_BOX = ["geometry_type", "n_vertices", "lon_min", "lat_min", "lon_max", "lat_max"]
+BOUNDS = ["lon_min", "lat_min", "lon_max", "lat_max"]
+LAYER_BOX = ["geometry_type", "n_vertices", *BOUNDS]
 
 
 def roads(spark: SparkSession, folder: str) -> DataFrame:
@@ -119,3 +122,48 @@ def road_traffic_coverage(spark: SparkSession, folder: str) -> DataFrame:
         F.coalesce(F.col("road_rows"), F.lit(0)).alias("road_rows"),
         F.coalesce(F.col("has_shape"), F.lit(False)).alias("has_shape"),
         F.coalesce(F.col("readings"), F.lit(0)).alias("readings"))
+
+
+#: Map views: number, west, south, east, north in degrees, and zoom level.
+MAP_VIEWS = [
+    (1, 10.26, 43.625, 10.27, 43.635, 15),
+    (2, 10.2, 43.6, 10.8, 44.0, 9),
+    (3, 10.3, 43.66, 10.5, 43.77, 12),
+]
+#: Roads are shown from this zoom level on.
+ROAD_ZOOM = 10
+
+
+def answer_map_views(spark: SparkSession, folder: str, out_dir: str | None = None, views: list[tuple] = MAP_VIEWS) -> DataFrame:
+    """Store roads and buildings once, neighbours together, and answer each view from the files it touches."""
+    out = out_dir or scratch_dir(spark, "map_features")
+    no_value = F.lit(None).cast("double")
+    layers = {
+        "roads": geo.shape_layer(roads(spark, folder), ["id"], []).withColumns({"HEIGHT": no_value, "POP": no_value}),
+        "buildings": geo.shape_layer(buildings(spark, folder), ["PK"], ["HEIGHT", "POP"]).withColumn("id", F.col("PK").cast("string"))}
+    stored = {}
+    for name, features in layers.items():
+        rows = features.select("id", "HEIGHT", "POP", "geometry_type", *BOUNDS, "feature")
+        stored[name] = boxes.store_by_place(rows, f"{out}/{name}"), rows.schema
+    answers = [
+        boxes.stored_view(spark, files, (west, south, east, north), schema).select(
+            F.lit(number).cast("int").alias("view"), F.lit(name).alias("layer"), "id", "geometry_type", "HEIGHT", "POP", *BOUNDS)
+        for number, west, south, east, north, zoom in views
+        for name, (files, schema) in stored.items() if name != "roads" or zoom >= ROAD_ZOOM]
+    return reduce(DataFrame.unionByName, answers)
+
+
+def nearest_roads(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
+    """The roads nearest to every building, however far away."""
+    return nearby.nearest_roads(buildings(spark, folder), roads(spark, folder), k)
+
+
+def road_network_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """The part of the road network that each road belongs to, joined where road ends meet."""
+    return nearby.network_pieces(roads(spark, folder))
+
+
+def congestion_spread(spark: SparkSession, folder: str) -> DataFrame:
+    """Traffic jams: where each began, how many roads it spread to and how long it lasted."""
+    episodes = traffic.congestion_episodes(read_table(spark, folder, "traffic_readings"))
+    return nearby.jams(episodes, nearby.roads_near_roads(roads(spark, folder)))

@@ -22,7 +22,7 @@ from urbanflow.functions.numeric import finite_or_null
 from urbanflow.functions.style import color_ramp
 from urbanflow.functions.times import format_iso_seconds
 from urbanflow.functions.wkb import decode_wkb
-from urbanflow.operators import intervals, profile, traffic
+from urbanflow.operators import intervals, profile, series, traffic
 from urbanflow.plans import geometry as geometry_jobs
 from urbanflow.plans import traffic as traffic_jobs
 from urbanflow.session import scratch_dir
@@ -331,6 +331,15 @@ def frame_variable_ranges(spark: SparkSession, folder: str) -> DataFrame:
                       F.col("max_value").alias("max_vehicles"))
 
 
+def colour_range_any_stretch(spark: SparkSession, folder: str, catalog: str = "first_day_5min", out_dir: str | None = None) -> DataFrame:
+    """Store each interval's ranges once, and derive from them the colour range of every stretch of a timeline."""
+    path = f"{out_dir or scratch_dir(spark, 'interval_ranges')}/interval_ranges"
+    summaries = series.range_summaries(traffic.traffic_rollup(read_table(spark, folder, "traffic_readings")), LAYER_VARIABLES)
+    summaries.write.parquet(path)
+    slots = intervals.timeline_index(catalogs(spark, folder)).where(F.col("catalog") == catalog).select("position", "begin", "end")
+    return series.stretch_ranges(spark.read.schema(summaries.schema).parquet(path), slots, LAYER_VARIABLES)
+
+
 def uncovered_timeline_slots(spark: SparkSession, folder: str) -> DataFrame:
     """Timeline slots that no traffic interval matches exactly."""
     slots = intervals.timeline_index(catalogs(spark, folder))

@@ -13,7 +13,7 @@ from urbanflow.functions.geojson import feature_json, geometry_json
 from urbanflow.functions.numeric import finite_or_null, to_double
 from urbanflow.functions.times import format_iso_seconds
 from urbanflow.functions.wkb import all_vertices, encode_wkb
-from urbanflow.operators import building_export, nearby, noise as noise_ops
+from urbanflow.operators import building_export, nearby, noise as noise_ops, series
 from urbanflow.operators import geometry as geometry_ops
 from urbanflow.operators.ordering import ranked
 from urbanflow.operators.parallel import spread
@@ -203,6 +203,11 @@ def noise_with_nearby_traffic(spark: SparkSession, folder: str, metres: float =
     return nearby.with_nearby_traffic(layer, near, read_table(spark, folder, "traffic_readings"))
 
 
+def noise_level_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """When a building's noise level changed suddenly and stayed changed."""
+    return series.level_changes(noise_layer(spark, folder).select("PK", "begin", "end", "Lden"))
+
+
 def building_geojson(spark: SparkSession, folder: str) -> DataFrame:
     """The building export lines, spread over the cluster: every line is parsed as JSON."""
     return spread(read_table(spark, folder, "building_geojson"))

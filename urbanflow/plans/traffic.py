@@ -7,10 +7,13 @@ report or the (small) vehicle class list.
 
 from __future__ import annotations
 
+import datetime as dt
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from urbanflow.operators import profile, traffic
+from urbanflow.operators import profile, series, traffic
 from urbanflow.sources import readers, sinks
 from urbanflow.sources.tables import read_table, schema_of
 from urbanflow.functions.times import format_iso_seconds, parse_local_time
@@ -164,3 +167,28 @@ def read_interval_catalog(spark: SparkSession, folder: str, out_dir: str | None
     return slots.select("position", "begin_text", "end_text",
                         parse_local_time("begin_text", allow_zone=False).alias("begin"),
                         parse_local_time("end_text", allow_zone=False).alias("end"))
+
+
+def fill_traffic_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Five-minute flows per road, with short gaps closed."""
+    return series.filled_gaps(readings(spark, folder))
+
+
+#: Requests for speeds: number and days.
+SPEED_REQUESTS = [
+    (1, [dt.date(2031, 5, 12)]),
+    (2, [dt.date(2031, 5, 13)]),
+    (3, [dt.date(2031, 5, 12), dt.date(2031, 5, 13)]),
+]
+
+
+def speed_percentiles_by_days(spark: SparkSession, folder: str, out_dir: str | None = None,
+                              requests: list[tuple] = SPEED_REQUESTS) -> DataFrame:
+    """Store a speed summary per road and day, and answer each request from those of its days."""
+    path = f"{out_dir or scratch_dir(spark, 'speeds')}/speed_summaries"
+    summaries = series.speed_summaries(readings(spark, folder))
+    sinks.write_partitioned_parquet(summaries, path, ["day"])
+    stored = spark.read.schema(summaries.schema).parquet(path)
+    answers = [series.speed_percentiles(stored.where(F.col("day").isin(days)), {"p50": 0.5, "p85": 0.85}).select(
+        F.lit(number).cast("int").alias("request"), "id", "vehicles", "p50", "p85") for number, days in requests]
+    return reduce(DataFrame.unionByName, answers)
