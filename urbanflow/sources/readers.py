@@ -196,6 +196,10 @@ def scan_spatial(spark: SparkSession, path: str, key: str = "PK", default_epsg:
     """
     if path.lower().endswith((".geojson", ".json")):
         feats = read_feature_collection(spark, path)
+        keyed = F.count(F.when(F.array_contains(F.map_keys("properties"), key), 1))
+        features, with_key = feats.agg(F.count(F.lit(1)), keyed).first()
+        if features and not with_key:
+            raise ValueError(f"no feature of {path} has the key property {key!r}")
         attrs = [F.try_variant_get(F.col("properties")[n], "$", "string" if n == key else "double")
                  .alias(n) for n in dict.fromkeys([key, "HEIGHT", "POP"])]
         epsg = epsg or geojson_crs(spark, path)
@@ -209,8 +213,6 @@ def scan_spatial(spark: SparkSession, path: str, key: str = "PK", default_epsg:
         others = [c for c in df.columns if c != geometry_col]
         shaped = df.select(*others, decoded["geometry_type"].alias("geometry_type"),
                            decoded["parts"].alias("parts"))
-    if key not in shaped.columns:
-        raise ValueError(f"spatial input lacks key column {key!r}; received {shaped.columns}")
     if epsg not in SOURCE_STAGES:
         raise ValueError(f"{path} is in EPSG:{epsg}; only {', '.join(map(str, SOURCE_STAGES))} can be converted")
     return shaped.withColumn("parts", reproject_parts(F.col("parts"), epsg))
