@@ -144,3 +144,20 @@ def test_map_views_equal_a_filter_of_the_layers(spark, odd_dir):
     want = sorted((view, name, str(r["id"]), r["lon_min"]) for view, *bounds, zoom in views for name, rows in layers.items()
                   if name == "buildings" or zoom >= 10 for r in rows.where(boxes.in_view(bounds)).collect())
     assert found == want and {r[:2] for r in want} == {(1, "roads"), (1, "buildings"), (2, "buildings")}
+
+
+@pytest.mark.parametrize("table", ["sf0001", "sf001"])
+def test_forecast_beats_repeating_the_day_before(spark, request, table):
+    folder = request.getfixturevalue(table)
+    flow = defaultdict(float)
+    for r in readings_of(spark, folder):
+        if r["begin"] and r["end"] and r["w"] is not None:
+            flow[r["id"], r["begin"].replace(minute=0, second=0, microsecond=0)] += r["w"]
+    found = traffic_jobs.forecast_road_flow(spark, folder).collect()
+    assert len(found) == 24 * len({r["id"] for r in found}) and all(r["vehicles"] >= 0 for r in found)
+    error = sum((r["vehicles"] - flow[r["id"], r["hour"]]) ** 2 for r in found)
+    plain = sum((flow[r["id"], r["hour"] - dt.timedelta(days=1)] - flow[r["id"], r["hour"]]) ** 2 for r in found)
+    assert error <= 0.8 * plain
+    first_day = read_table(spark, folder, "traffic_readings").where("begin < timestamp_ntz'2031-05-13'")
+    again = {(r["id"], r["hour"]): r["vehicles"] for r in series.next_day_flow(first_day, DAY.date()).collect()}
+    assert len(again) == len(found) and all(again[r["id"], r["hour"]] == pytest.approx(r["vehicles"]) for r in found)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -134,3 +136,28 @@ def stretch_ranges(summaries: DataFrame, slots: DataFrame, variables: list[str])
     each = F.array(*[F.struct(F.lit(v).alias("variable"), F.col(f"{v}_min").alias("min"), F.col(f"{v}_max").alias("max")) for v in variables])
     return by_start.join(last, "to").where("last_slot >= first_slot").select("first_slot", "last_slot", F.inline(each))
 
+
+def next_day_flow(readings: DataFrame, day: dt.date) -> DataFrame:
+    """``id, hour, vehicles``: the flow expected on each road in each hour of the day after ``day``.
+
+    Two guesses are mixed: the road's own flow in that hour of ``day``, and its daily flow spread
+    like the whole city's.  The own flow counts as much as it is more than chance: that shows in
+    how far the two halves of an hour, every other five minutes, depart from the city's rhythm together.
+    """
+    begin = F.col("begin")
+    history = valid_flow(readings).where(F.to_date(begin) == F.lit(day))
+    odd = F.floor(F.minute(begin) / 5) % 2 == 1
+    hourly = history.groupBy("id", F.hour(begin).alias("h")).agg(
+        F.coalesce(F.sum("w"), F.lit(0.0)).alias("own"), F.coalesce(F.sum(F.when(odd, F.col("w"))), F.lit(0.0)).alias("half"))
+    daily = hourly.groupBy("id").agg(F.sum("own").alias("daily"))
+    city = hourly.groupBy("h").agg(F.sum("own").alias("city"))
+    rhythm = F.transform(F.sequence(F.lit(0), F.lit(23)), lambda h: F.struct(h.alias("h")))
+    grid = (daily.select("id", "daily", F.inline(rhythm)).join(hourly, ["id", "h"], "left").join(F.broadcast(city), "h", "left")
+            .withColumn("all", city.agg(F.sum("city")).scalar()).fillna(0.0, ["own", "half", "city"]))
+    shared = grid.withColumn("usual", F.coalesce(F.try_divide(F.col("daily") * F.col("city"), "all"), F.lit(0.0))).checkpoint()
+    first, second = F.col("half") - F.col("usual") / 2, F.col("own") - F.col("half") - F.col("usual") / 2
+    trust = shared.agg(F.coalesce(F.try_divide(F.sum(4 * first * second), F.sum((first + second) ** 2)), F.lit(0.0))).scalar()
+    mixed = shared.withColumn("trust", F.least(F.greatest(trust, F.lit(0.0)), F.lit(1.0)))
+    start = F.lit(dt.datetime.combine(day, dt.time()) + dt.timedelta(days=1)).cast("timestamp_ntz")
+    return mixed.select("id", (start + F.make_dt_interval(hours=F.col("h"))).alias("hour"), F.greatest(
+        F.col("trust") * F.col("own") + (1 - F.col("trust")) * F.col("usual"), F.lit(0.0)).alias("vehicles"))

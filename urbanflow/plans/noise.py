@@ -208,6 +208,11 @@ def noise_level_changes(spark: SparkSession, folder: str) -> DataFrame:
     return series.level_changes(noise_layer(spark, folder).select("PK", "begin", "end", "Lden"))
 
 
+def noise_map_all_buildings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every building's noise level in every hour: measured, or estimated from measured neighbours."""
+    return nearby.completed_levels(noise_layer(spark, folder).select("PK", "begin", "end", "Lden"), buildings(spark, folder))
+
+
 def building_geojson(spark: SparkSession, folder: str) -> DataFrame:
     """The building export lines, spread over the cluster: every line is parsed as JSON."""
     return spread(read_table(spark, folder, "building_geojson"))

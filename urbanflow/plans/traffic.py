@@ -192,3 +192,8 @@ def speed_percentiles_by_days(spark: SparkSession, folder: str, out_dir: str | N
     answers = [series.speed_percentiles(stored.where(F.col("day").isin(days)), {"p50": 0.5, "p85": 0.85}).select(
         F.lit(number).cast("int").alias("request"), "id", "vehicles", "p50", "p85") for number, days in requests]
     return reduce(DataFrame.unionByName, answers)
+
+
+def forecast_road_flow(spark: SparkSession, folder: str, day: dt.date = dt.date(2031, 5, 12)) -> DataFrame:
+    """The vehicles expected on each road in each hour of the day after ``day``, learned from that day."""
+    return series.next_day_flow(readings(spark, folder), day)
