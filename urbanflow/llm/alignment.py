@@ -16,7 +16,6 @@ into tokens and groups once and then looked up.
 from __future__ import annotations
 
 import hashlib
-import os
 import re
 from array import array
 from collections import Counter
@@ -27,6 +26,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import sentencepiece
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -35,10 +35,12 @@ from urbanflow.llm.shipping import share
 from urbanflow.session import scratch_dir
 
 BLANK = "▁"
+#: How byte-level vocabularies of this kind split a text before they merge bytes.
+SPLITS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Bytes of a range, and how many neighbouring fragments are joined at a time.
 RANGE, NEIGHBOURS = 1 << 16, 16
 #: A worker forgets the words it has seen when they are this many.
-MEMORY = 150_000
+MEMORY = 300_000
 #: Words with more characters than this are aligned one by one.
 LONG_WORD = 200
 #: Links that are broadcast when links are looked up: the most frequent ones, 24 bytes each.  Others are joined.
@@ -133,7 +135,6 @@ class TokenPair:
         self._load()
 
     def _load(self) -> None:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core
         self.first, self.second = Tokenizer.from_str(self.files[0]), sentencepiece.SentencePieceProcessor(model_proto=self.files[1])
         self.first.encode_special_tokens = True
         # Byte-level vocabularies write printable bytes as themselves and the others from code point 256 on.
@@ -150,13 +151,16 @@ class TokenPair:
         self.sizes = [np.array([len(t) for t in texts]) for texts in (self.bytes_first, self.bytes_second)]
         self.written = [f"{i}{sign}" for i in range(max(map(len, self.sizes))) for sign in ",|;"]
         self.blank = self.second.piece_to_id(BLANK)
+        # Ids follow the order of merges, so the vocabulary also tells which bytes to merge first.
+        special = self.first.get_added_tokens_decoder()
+        ranks = {token: i for i, token in enumerate(self.bytes_first) if i not in special}
+        self.merge = tiktoken.Encoding("byte level", pat_str=SPLITS, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
         self.seen: dict[str, Fragment] = {}
 
     def tokens(self, words: list[str]) -> Iterator[tuple[list[int], list[int]]]:
         """Each word's ids, with the blank before it."""
-        first = self.first.encode_batch([" " + w for w in words], add_special_tokens=False)
-        for word, one, other in zip(words, first, self.second.encode(words, num_threads=1)):
-            yield one.ids, other if word else [self.blank]  # the library has no tokens for an empty text
+        for word, other in zip(words, self.second.encode(words, num_threads=1)):
+            yield self.merge(" " + word), other if word else [self.blank]  # the library has no tokens for an empty text
 
     def fragment(self, word: str, a: list[int], b: list[int], start: int = 0, stop: int | None = None) -> Fragment:
         """The fragment of the tokens that end after byte ``start`` and not after ``stop`` of a word."""
