@@ -42,10 +42,11 @@ def test_noise_dedupe_combines_map_side(spark, sf0001, capsys):
     assert "partial_max_by" in plan
 
 
-def test_frames_use_a_hash_join_on_time_bins(spark, sf0001, capsys):
+def test_frames_use_a_hash_join_on_intervals(spark, sf0001, capsys):
     plan = plan_text(layer.timeline_frames(spark, sf0001), capsys)
     assert "BroadcastHashJoin" in plan
     assert "CartesianProduct" not in plan
+    assert "Generate" not in plan  # rows aren't copied into time bins: frames meet distinct intervals
 
 
 def test_styled_frames_do_not_gather_frames(spark, sf0001, capsys):

@@ -13,7 +13,7 @@ import logging
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from urbanflow.functions.crs import reproject_parts
@@ -295,26 +295,35 @@ def _frames(spark: SparkSession, folder: str, catalog: str | None) -> DataFrame:
                         F.col("end").alias("frame_end"))
 
 
+def _kept_small(spark: SparkSession, pairs: DataFrame, name: str) -> DataFrame:
+    """Pairs of frames and distinct intervals, written so that Spark knows how few they are.
+
+    Layer rows then find their frames by ``begin`` and ``end``, without a copy of each row per time bin.
+    """
+    path = scratch_dir(spark, name)
+    pairs.write.parquet(path)
+    return spark.read.schema(pairs.schema).parquet(path)
+
+
 def timeline_frames(spark: SparkSession, folder: str, catalog: str = "first_day_5min") -> DataFrame:
     """Every frame of one player timeline with the layer rows it shows."""
-    pairs = intervals.frame_join(_frames(spark, folder, catalog),
-                                 layer(spark, folder).select("id", "begin", "end", "vehicles"))
-    return pairs.select("position", "frame_begin", "frame_end", "id", "begin", "end", "vehicles")
+    seen = read_table(spark, folder, "traffic_readings").select("begin", "end").distinct()
+    shown = _kept_small(spark, intervals.frame_join(_frames(spark, folder, catalog), seen), "frame_intervals")
+    rows = layer(spark, folder).select("id", "begin", "end", "vehicles")
+    return rows.join(shown, ["begin", "end"]).select("position", "frame_begin", "frame_end", "id", "begin", "end", "vehicles")
 
 
 def styled_frames(spark: SparkSession, folder: str, catalog: str = "first_day_5min") -> DataFrame:
     """Every road of every frame coloured by vehicles on that frame's own range.
 
-    Ranges are written, one row per frame: Spark then knows how small they are
-    and can send them to the rows, instead of gathering each frame's rows.
+    A frame's range comes from the minimum and maximum of each interval that it touches.
     """
-    path = scratch_dir(spark, "frame_ranges")
     rows = layer(spark, folder).select("id", "begin", "end", "vehicles").checkpoint()
-    frames = _frames(spark, folder, catalog).drop("catalog")
-    ranges = intervals.frame_join(frames, rows).groupBy(*frames.columns).agg(
-        F.min("vehicles").alias("lo"), F.max("vehicles").alias("hi"))
-    ranges.write.parquet(path)
-    ranged = intervals.frame_join(spark.read.schema(ranges.schema).parquet(path), rows)
+    touched = intervals.frame_join(_frames(spark, folder, catalog), intervals.interval_ranges(rows, "vehicles"))
+    frame = Window.partitionBy("position")
+    ranges = touched.select("position", "begin", "end", F.min("min_value").over(frame).alias("lo"),
+                            F.max("max_value").over(frame).alias("hi"))
+    ranged = rows.join(_kept_small(spark, ranges, "frame_ranges"), ["begin", "end"])
     color = color_ramp(F.col("vehicles"), F.col("lo"), F.col("hi"))
     return ranged.select("position", "id", "begin", "end", "vehicles", color["r"].alias("r"),
                          color["g"].alias("g"), color["b"].alias("b"), color["a"].alias("a"))
@@ -323,12 +332,11 @@ def styled_frames(spark: SparkSession, folder: str, catalog: str = "first_day_5m
 def frame_variable_ranges(spark: SparkSession, folder: str) -> DataFrame:
     """Per frame of every timeline: rows shown and their vehicle range (empty frames included)."""
     frames = _frames(spark, folder, None)
-    pairs = intervals.frame_join(frames, layer(spark, folder).select("id", "begin", "end", "vehicles"))
-    ranges = intervals.frame_ranges(pairs, ["catalog", "position"], "vehicles")
-    out = frames.select("catalog", "position").join(ranges, ["catalog", "position"], "left")
-    return out.select("catalog", "position", F.coalesce(F.col("rows"), F.lit(0)).alias("rows"),
-                      F.col("min_value").alias("min_vehicles"),
-                      F.col("max_value").alias("max_vehicles"))
+    summaries = intervals.interval_ranges(layer(spark, folder), "vehicles")
+    ranges = intervals.frame_join(frames, summaries).groupBy("catalog", "position").agg(
+        F.sum("rows").alias("rows"), F.min("min_value").alias("min_vehicles"), F.max("max_value").alias("max_vehicles"))
+    return (frames.select("catalog", "position").join(ranges, ["catalog", "position"], "left")
+            .select("catalog", "position", F.coalesce("rows", F.lit(0)).alias("rows"), "min_vehicles", "max_vehicles"))
 
 
 def colour_range_any_stretch(spark: SparkSession, folder: str, catalog: str = "first_day_5min", out_dir: str | None = None) -> DataFrame:

@@ -112,7 +112,7 @@ def _with_published_shape(attrs: DataFrame, source_epsg: int) -> DataFrame:
 
 def publish_noise_layer(layer: DataFrame, out_dir: str, measures: list[str] | None = None, key: str = "PK",
                         extra: tuple[str, ...] = ()) -> dict:
-    """Write the sorted layer as GeoParquet (EPSG:4326) and line-delimited GeoJSON; report it.
+    """Write the layer, sorted, as GeoParquet (EPSG:4326) and line-delimited GeoJSON; report it.
 
     ``layer`` must carry ``geometry`` (WKB) and ``geometry_json``.  The layer
     is written once and both the GeoJSON and the report read the written table.
@@ -121,7 +121,7 @@ def publish_noise_layer(layer: DataFrame, out_dir: str, measures: list[str] | No
     measures = list(noise_ops.NOISE_MEASURES if measures is None else measures)
     columns = [key, "begin", "end", *measures, "HEIGHT", "POP", "has_geometry", *extra]
     order = [F.col(f"`{key}`").asc_nulls_last(), F.col("begin"), F.col("end")]
-    table = layer.orderBy(*order).select(*[F.col(f"`{c}`") for c in columns], "geometry", "geometry_json")
+    table = layer.select(*[F.col(f"`{c}`") for c in columns], "geometry", "geometry_json")
     staging = f"{out_dir}/_layer"
     table.write.mode("errorifexists").parquet(staging)
     written = layer.sparkSession.read.parquet(staging)
@@ -129,7 +129,6 @@ def publish_noise_layer(layer: DataFrame, out_dir: str, measures: list[str] | No
     props = [F.col(f"`{key}`"), format_iso_seconds("begin", utc_instant=True).alias("begin"),
              format_iso_seconds("end", utc_instant=True).alias("end"),
              *[finite_or_null(F.col(f"`{c}`")).alias(c) for c in (*measures, "HEIGHT", "POP")]]
-    # Files are read in no fixed order, so each output sorts again.
     written = written.orderBy(*order)
     features = written.select(feature_json(F.col("geometry_json"), props).alias("feature"))
     # The three outputs read the staged table independently: run them as concurrent jobs.
