@@ -1,47 +1,48 @@
 """Finding documents that hold test items of a benchmark, by greedy string tiling.
 
 A document may hold an item with its passages in another order, so neither a
-whole match nor one long common run is asked for.  Items that share a run of
-``least`` words with a document are candidates.  For each, the longest common run
-of words that no tile covers yet becomes a tile, again and again, until no run
-of ``least`` words is left; running Karp-Rabin hashes find the runs.  An item has
-leaked when the tiles cover enough of its words.
-
-The benchmark is read in blocks of bounded size, each of which is broadcast
-and held against all documents in the same pass, so its size is not limited.
+whole match nor one long common run is asked for.  Documents and items are
+joined by their runs of ``least`` words; items that share enough runs with a
+document are candidates.  For each, the longest common run of words that no tile
+covers yet becomes a tile, again and again, until no run of ``least`` words is
+left; running Karp-Rabin hashes find the runs.  An item has leaked when the tiles
+cover enough of its words.  Shorter items are their own only run.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+import xxhash
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType
 
-from urbanflow.llm.shipping import share
+from urbanflow.session import scratch_dir
 
 #: Shortest run of words that counts as shared.
 LEAST_RUN = 5
 #: Share of an item's words that tiles must cover.
 MIN_COVERAGE = 0.8
-#: Words of benchmark items that one broadcast block holds at most, but for a longer single item.
-BLOCK_WORDS = 2_000_000
+#: Fewest words of an item: single words stand in too many texts by chance.
+SHORTEST_ITEM = 2
 
 LEAKS = "array<struct<item_id: string, item_words: int, coverage: double, tiles: array<struct<item_start: int, doc_start: int, words: int>>>>"
 _TILE = pa.struct([("item_start", pa.int32()), ("doc_start", pa.int32()), ("words", pa.int32())])
 _LEAKS = pa.list_(pa.struct([("item_id", pa.string()), ("item_words", pa.int32()),
                              ("coverage", pa.float64()), ("tiles", pa.list_(_TILE))]))
-_WORD = re.compile(r"\w+")
+#: Thai, Lao, Burmese, Khmer, Japanese and Chinese are written without spaces: each character is a word.
+_UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff"
+_WORD = re.compile(rf"[{_UNSPACED}]|[^\W{_UNSPACED}]+")
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 2 ** 64))
 
 
 def words_of(text: str | None) -> list[str]:
-    """Lower-cased runs of letters, digits and underscores."""
+    """Lower-cased runs of letters, digits and underscores; single characters in scripts without spaces."""
     return _WORD.findall((text or "").lower())
 
 
@@ -105,7 +106,7 @@ def tile(item: np.ndarray, doc: np.ndarray, least: int = LEAST_RUN) -> list[tupl
     return tiles
 
 
-class Block:
+class Candidates:
     """Benchmark items indexed by their runs of ``least`` words."""
 
     def __init__(self, items: list[tuple[str, list[str]]], least: int) -> None:
@@ -120,9 +121,9 @@ class Block:
         self.item = np.repeat(np.arange(len(items)), [len(h) for h in hashes])[order]
         self.start = np.concatenate([*(np.arange(len(h)) for h in hashes), np.empty(0, int)])[order]
 
-    def leaks(self, text: str | None, min_coverage: float) -> list[dict]:
+    def leaks(self, words: list[str], min_coverage: float) -> list[dict]:
         known, least = self.numbers.get, self.least
-        doc = np.array([known(w, 0) for w in words_of(text)], dtype=np.int64)
+        doc = np.array([known(w, 0) for w in words], dtype=np.int64)
         if len(doc) < least or not len(self.seeds):
             return []
         unknown = np.concatenate(([0], np.cumsum(doc == 0)))
@@ -156,28 +157,78 @@ class Block:
         return found
 
 
-def blocks_of(benchmark: DataFrame, key: str, text: str, least: int) -> Iterator[Block]:
-    """Indexes over the items, each small enough to broadcast."""
-    items: list[tuple[str, list[str]]] = []
-    size = 0
-    rows = benchmark.select(F.col(f"`{key}`").cast("string"), F.col(f"`{text}`").cast("string"))
-    for item, body in rows.toLocalIterator():
-        words = words_of(body)
-        if len(words) < least:
-            continue
-        if items and size + len(words) > BLOCK_WORDS:
-            yield Block(items, least)
-            items, size = [], 0
-        items.append((item, words))
-        size += len(words)
-    if items:
-        yield Block(items, least)
-
-
-def _leaks_in(index: Broadcast, min_coverage: float) -> Callable[[Column], Column]:
+class _WordHashes(dict):
+    """Hashes of words, each worked out once."""
+
+    def __missing__(self, word: str) -> int:
+        self[word] = found = xxhash.xxh3_64_intdigest(word)
+        return found
+
+
+def _seeds(lengths: list[int]):
+    """A function from texts to the hashes of all their runs of the given numbers of words."""
+
+    @F.arrow_udf("array<bigint>")
+    def seeds(texts: pa.Array) -> pa.Array:
+        hashes, found, ends = _WordHashes(), [], [0]
+        for text in texts:
+            words = words_of(text.as_py())
+            running = RunningHashes(np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words)))
+            runs = [running.windows(n) for n in lengths]
+            found += runs
+            ends.append(ends[-1] + sum(map(len, runs)))
+        values = np.concatenate([*found, np.empty(0, np.uint64)]).view(np.int64)
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values))
+
+    return seeds
+
+
+@F.arrow_udf(IntegerType())
+def _word_count(texts: pa.Array) -> pa.Array:
+    return pa.array([len(words_of(t.as_py())) for t in texts], pa.int32())
+
+
+def candidates(docs: DataFrame, items: DataFrame, least: int, min_coverage: float) -> DataFrame:
+    """The items (``item``, ``body``) that share enough runs with each text, as ``held_text`` (a digest) and ``held``.
+
+    Equal texts are one.  Spark sends the items' runs to the documents while they
+    are few; beyond that both sides are shuffled by run, and runs that are in very
+    many documents are split among tasks by adaptive execution.
+    """
+    counted = items.withColumn("words", _word_count("body")).where(F.col("words") >= SHORTEST_ITEM)
+    lengths = sorted(n for n, in counted.select(F.least("words", F.lit(least))).distinct().collect())
+    runs = None
+    for n in lengths:
+        own = counted.where(F.least("words", F.lit(least)) == n)
+        part = own.select("item", "body", "words", F.explode(_seeds([n])("body")).alias("seed"))
+        runs = part if runs is None else runs.unionByName(part)
+    if runs is None:
+        return items.select(F.lit("").alias("held_text"), F.array(F.struct("item", "body")).alias("held")).limit(0)
+    # An item's text joins again once its candidates are known; until then its digest stands for it.
+    place = F.struct(F.col("item"), F.md5("body").alias("digest"))
+    runs = runs.groupBy("seed", place.alias("place"), "words").agg(F.count(F.lit(1)).alias("starts"))
+    texts = docs.select(F.md5("text").alias("held_text"), F.explode(_seeds(lengths)("text")).alias("seed"))
+    # Tiles have ``least`` words or more, so an item has at least one shared run for that many covered words.
+    enough = F.sum("starts") * least >= min_coverage * F.first("words")
+    pairs = texts.join(runs, "seed").groupBy("held_text", "place").agg(enough.alias("enough")).where("enough")
+    bodies = items.select(place.alias("place"), "item", "body")
+    return pairs.join(bodies, "place").groupBy("held_text").agg(F.collect_list(F.struct("item", "body")).alias("held"))
+
+
+def _leaks(least: int, min_coverage: float):
     @F.arrow_udf(LEAKS)
-    def leaks(texts: pa.Array) -> pa.Array:
-        return pa.array([index.value.leaks(t.as_py(), min_coverage) for t in texts], type=_LEAKS)
+    def leaks(texts: pa.Array, held: pa.Array) -> pa.Array:
+        found = []
+        for text, items in zip(texts, held):
+            leaked = []
+            if items.is_valid:
+                words = words_of(text.as_py())
+                bodies = sorted(((i["item"], words_of(i["body"])) for i in items.as_py()),
+                                key=lambda i: (min(len(i[1]), least), i[0] or "", i[1]))
+                for run, group in groupby(bodies, lambda i: min(len(i[1]), least)):
+                    leaked += Candidates(list(group), run).leaks(words, min_coverage)
+            found.append(leaked)
+        return pa.array(found, type=_LEAKS)
 
     return leaks
 
@@ -187,12 +238,17 @@ def with_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", item_k
                min_coverage: float = MIN_COVERAGE) -> DataFrame:
     """``docs`` with the array ``leaks``: the benchmark items that each document holds.
 
-    Null and empty texts hold none.  Items of fewer than ``least`` words can't be
-    told from chance and are never reported; repeated items are each reported.
+    Null and empty texts hold none.  Items of fewer than ``least`` words must be
+    there whole; items of a single word can't be told from chance and are never
+    reported.  Repeated items are each reported.
     """
     spark = docs.sparkSession
-    found = F.array().cast(LEAKS)
-    for index in blocks_of(benchmark, item_key, item_text, least):
-        leaks = _leaks_in(share(spark, index), min_coverage)
-        found = F.concat(found, leaks(F.col(f"`{text}`")))
-    return docs.withColumn("leaks", found)
+    whole = F.col(f"`{text}`").cast("string")
+    items = benchmark.select(F.col(f"`{item_key}`").cast("string").alias("item"),
+                             F.col(f"`{item_text}`").cast("string").alias("body"))
+    found = candidates(docs.select(whole.alias("text")), items, least, min_coverage)
+    path = scratch_dir(spark, "benchmark_candidates")  # written, so that Spark knows how few they are
+    found.write.parquet(path)
+    held = spark.read.schema(found.schema).parquet(path)
+    return (docs.join(held, F.md5(whole) == F.col("held_text"), "left")
+            .withColumn("leaks", _leaks(least, min_coverage)(whole, F.col("held"))).drop("held_text", "held"))

@@ -146,7 +146,11 @@ def with_secrets(docs: DataFrame, text: str = "text", words: Sequence[str] = COM
 
 
 def redacted(docs: DataFrame, text: str = "text", mark: str = "[SECRET]", **options) -> DataFrame:
-    """``docs`` with every secret in ``text`` replaced by ``mark``; overlapping spans become one mark."""
+    """``docs`` with every secret in ``text`` replaced by ``mark``; overlapping spans become one mark.
+
+    An assignment whose value is cheap to guess is a placeholder or plain prose
+    (``password: required``) and stays.
+    """
     cost_of = GuessCost(options.get("words", COMMON_WORDS))
     min_cost = options.get("min_cost", MIN_COST)
 
@@ -155,7 +159,9 @@ def redacted(docs: DataFrame, text: str = "text", mark: str = "[SECRET]", **opti
         cleaned = []
         for t in texts:
             whole, done, kept = t.as_py(), 0, []
-            for _, start, end, _ in secrets_of(whole, cost_of, min_cost):
+            for _, start, end, cost in secrets_of(whole, cost_of, min_cost):
+                if cost is not None and cost < min_cost:
+                    continue
                 if start >= done:
                     kept += [whole[done:start], mark]
                 done = max(done, end)
