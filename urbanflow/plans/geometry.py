@@ -8,8 +8,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from urbanflow.functions.crs import reproject_parts
+from urbanflow.functions.geojson import feature_json, geometry_json
 from urbanflow.functions.wkb import decode_wkb
-from urbanflow.operators import boxes, nearby
+from urbanflow.operators import boxes, nearby, simplify
 from urbanflow.operators import geometry as geo
 from urbanflow.operators import traffic
 from urbanflow.session import scratch_dir
@@ -153,6 +155,24 @@ def answer_map_views(spark: SparkSession, folder: str, out_dir: str | None = Non
     return reduce(DataFrame.unionByName, answers)
 
 
+#: How far simplified lines may be from the stored ones, in metres, per zoom level.
+ZOOM_TOLERANCES = {10: 55.0, 12: 14.0, 14: 3.5}
+
+
+def simplified_map_layers(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Publish roads and buildings in simpler form per zoom level (WGS 84 GeoJSON); one row per position kept."""
+    out = out_dir or scratch_dir(spark, "simplified_layers")
+    shapes = roads(spark, folder).select(F.lit("roads").alias("layer"), "id", "geometry").unionByName(
+        buildings(spark, folder).select(F.lit("buildings").alias("layer"), F.col("PK").cast("string").alias("id"), "geometry"))
+    lines = simplify.simplified(shapes, ZOOM_TOLERANCES)
+    lines.write.mode("errorifexists").parquet(f"{out}/lines")
+    lines = spark.read.schema(lines.schema).parquet(f"{out}/lines")
+    outlines = simplify.shapes_of(lines).withColumn("parts", reproject_parts(F.col("parts"), 3003))
+    features = outlines.select("layer", "zoom", feature_json(geometry_json(F.col("geometry_type"), F.col("parts")), [F.col("id")]).alias("value"))
+    features.write.mode("errorifexists").partitionBy("layer", "zoom").text(f"{out}/geojson")
+    return lines.select("layer", "id", "zoom", "part", F.inline("vertices"))
+
+
 def nearest_roads(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
     """The roads nearest to every building, however far away."""
     return nearby.nearest_roads(buildings(spark, folder), roads(spark, folder), k)
