@@ -120,3 +120,16 @@ def test_short_bounds():
     assert parse_bound("2031-05-12") == dt.datetime(2031, 5, 12)
     assert parse_bound("2031-05-12T06:00") == dt.datetime(2031, 5, 12, 6)
     assert parse_bound("2031-05") is None
+
+
+def test_a_large_csv_is_dealt_over_files_of_bounded_length(spark, workdir):
+    rows = spark.range(0, 2500, 1, 1).withColumnRenamed("id", "n")
+    sinks.export_csv(rows, f"{workdir}/long", rows_per_file=1000)
+    sizes = []
+    for name in glob.glob(f"{workdir}/long/*.csv"):
+        with open(name, encoding="utf-8") as file:
+            lines = file.read().splitlines()
+        assert lines[0] == "\ufeffn"
+        sizes.append(len(lines) - 1)
+    assert sorted(sizes) == [500, 1000, 1000]
+    assert sinks.read_csv_back(spark, f"{workdir}/long", "n long").count() == 2500
