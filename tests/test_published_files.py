@@ -133,3 +133,11 @@ def test_a_large_csv_is_dealt_over_files_of_bounded_length(spark, workdir):
         sizes.append(len(lines) - 1)
     assert sorted(sizes) == [500, 1000, 1000]
     assert sinks.read_csv_back(spark, f"{workdir}/long", "n long").count() == 2500
+
+
+def test_traffic_features_are_stored_once_as_text(spark, sf0001, workdir):
+    layer.publish_traffic_layer(spark, sf0001, f"{workdir}/out")
+    assert "feature" not in spark.read.parquet(f"{workdir}/out/traffic_layer").columns
+    written = sorted(r[0] for r in spark.read.text(f"{workdir}/out/traffic_geojson").collect())
+    assert written == sorted(r["feature"] for r in layer.traffic_features_json(spark, sf0001).collect())
+    assert glob.glob(f"{workdir}/out/traffic_geojson/part-*.gz")
